@@ -73,6 +73,6 @@ def sum_partial_counts(partials: DataFrame) -> DataFrame:
     """
     sums = []
     for c in CATEGORIES:
-        value = F.col(c).cast("double") if c in partials.columns else F.lit(0.0)
+        value = F.col(c).try_cast("double") if c in partials.columns else F.lit(0.0)
         sums.append(F.coalesce(F.sum(value), F.lit(0.0)).cast("bigint").alias(c))
     return partials.groupBy(F.col("GEOID").cast("string").alias("GEOID")).agg(*sums)

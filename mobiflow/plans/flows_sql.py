@@ -269,3 +269,7 @@ FROM foot_patterns GROUP BY source_file, line_no HAVING COUNT(*) > 1
 UNION ALL
 SELECT 'same_place', source_file, CAST(NULL AS BIGINT), placekey, COUNT(DISTINCT line_no)
 FROM foot_patterns GROUP BY source_file, placekey HAVING COUNT(DISTINCT line_no) > 1"""
+
+# Monthly home flows in the export's column order.
+MONTHLY_HOME_EXPORT = f"""SELECT month, id, visitor_count, poi_cbg, origin_cbg AS visitor_home_cbgs, category
+FROM ({MONTHLY_HOME_FLOWS})"""
