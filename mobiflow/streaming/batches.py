@@ -9,7 +9,6 @@ depend on how the stream was cut into batches or on restarts.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -57,10 +56,13 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of one landed table as they arrive in ``data_dir``."""
-    path = os.path.join(data_dir, f"{name}.parquet")
-    schema = spark.read.parquet(path).schema
-    return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files=max_files)
+    """Stream the files of one landed table as they arrive in ``data_dir``.
+
+    Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` belong to
+    the table; each new file is picked up once.
+    """
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir).schema
+    return file_stream(spark, data_dir, schema, glob=f"{name}*.parquet", max_files=max_files)
 
 
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
