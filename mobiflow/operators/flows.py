@@ -3,14 +3,14 @@
 Plan shape of a monthly job, whatever the scale::
 
     scan (pruned columns, Foot filter pushed down)
-      -> classify, normalise destination, parse map   (row-local, codegen)
-      -> drop unusable rows                            (before any shuffle)
+      -> classify, normalise destination               (row-local, codegen)
+      -> drop rows without category or destination     (before any shuffle)
       -> de-duplicate (source_file, line_no)           (exchange 1, partial agg)
-      -> explode map entries                           (generator)
+      -> parse map, drop malformed, explode entries    (even post-shuffle tasks)
       -> partial sum per month/origin/category/dest    (map-side combine)
       -> final sum                                     (exchange 2)
 
-Only parsed, usable rows reach the first exchange, and the second exchange
+Only candidate rows reach the first exchange, and the second exchange
 carries pre-aggregated flows.  A hot destination (a large mall) spreads over
 its many origins in the flow key, and its repeated keys are combined
 map-side, so no task receives an unbounded group.
@@ -47,7 +47,9 @@ def usable_rows(
     maps to a category, its destination normalises to a 12-digit CBG and its
     chosen origin map is strict JSON.  Columns: ``source_file, line_no,
     month, shard, category, poi_cbg, visits``.  Copies of a file line are
-    removed after the row-local filters, so they shuffle only usable rows.
+    removed after the cheap row-local filters and before the map is parsed,
+    so the exchange carries only candidate rows and parsing runs in the
+    post-shuffle tasks, spread evenly by ``(source_file, line_no)``.
     """
     rows = scan_patterns(patterns, months=months, dedupe=False)
     rows = rows.select(
@@ -57,16 +59,17 @@ def usable_rows(
         "shard",
         category_of("naics_code", taxonomy).alias("category"),
         normalize_cbg("poi_cbg").alias("poi_cbg"),
-        parse_visitor_map(origin_column).alias("visits"),
+        F.col(origin_column).alias("_text"),
     ).where(
         F.col("category").isNotNull()
         & F.col("poi_cbg").isNotNull()
-        & F.col("visits").isNotNull()
+        & F.col("_text").isNotNull()
         & F.col("month").isNotNull()
     )
     if dedupe:
         rows = rows.dropDuplicates(["source_file", "line_no"])
-    return rows
+    rows = rows.withColumn("visits", parse_visitor_map("_text")).drop("_text")
+    return rows.where(F.col("visits").isNotNull())
 
 
 def explode_visits(rows: DataFrame) -> DataFrame:
