@@ -183,6 +183,19 @@ def geometry_problem(geometry: Column) -> Column:
     )
 
 
+def geometry_from_geojson(text: Column) -> Column:
+    """Nested coordinate arrays from a GeoJSON Polygon or MultiPolygon text.
+
+    A Polygon becomes a one-part MultiPolygon, so every geometry has the
+    part, ring, vertex, ``[x, y]`` nesting the joins expect.
+    """
+    kind = F.get_json_object(text, "$.type")
+    coords = F.get_json_object(text, "$.coordinates")
+    polygon = F.from_json(coords, "array<array<array<double>>>")
+    multi = F.from_json(coords, "array<array<array<array<double>>>>")
+    return F.when(kind == "Polygon", F.array(polygon)).when(kind == "MultiPolygon", multi)
+
+
 EARTH_RADIUS_KM = 6371.0088
 
 

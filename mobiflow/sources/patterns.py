@@ -137,3 +137,26 @@ def read_pattern_csv(
     raw = lowercase_columns(raw)
     raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
     return raw
+
+
+def read_places_csv(spark: SparkSession, path: str | list[str], name_filter: str = "*Places*") -> DataFrame:
+    """Scan raw delivered places CSV files; compression is inferred from the name.
+
+    The industry code stays text (leading zeros and ``.0`` forms unchanged),
+    coordinates become doubles (unparsable values become null) and rows with
+    missing values are kept.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("inferSchema", "false")
+        .option("pathGlobFilter", name_filter)
+        .csv(path)
+    )
+    raw = lowercase_columns(raw)
+    return raw.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        *[c for c in raw.columns if c not in ("longitude", "latitude")],
+        F.col("longitude").try_cast("double").alias("longitude"),
+        F.col("latitude").try_cast("double").alias("latitude"),
+    )
