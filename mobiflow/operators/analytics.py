@@ -209,3 +209,34 @@ def visits_per_place(inflow: DataFrame, category_counts: DataFrame) -> DataFrame
         "places",
         F.when(F.col("places") > 0, F.col("visitors") / F.col("places")).alias("visitors_per_place"),
     )
+
+
+# Lower edges, in kilometres, of the distance bands of the decay curve.
+DISTANCE_BANDS_KM = (0.0, 1.0, 2.0, 5.0, 10.0, 25.0, 50.0, 100.0)
+
+
+def _band_label(lo: float, hi: float | None) -> str:
+    def fmt(v: float) -> str:
+        return str(int(v)) if float(v).is_integer() else str(v)
+
+    return f"{fmt(lo)}+" if hi is None else f"{fmt(lo)}-{fmt(hi)}"
+
+
+def distance_bands(flows: DataFrame, centroids: DataFrame, bands=DISTANCE_BANDS_KM) -> DataFrame:
+    """Visitors per month, category and distance band (the distance-decay curve).
+
+    A band holds flows with ``lower <= km < upper``; ``share`` is the band's
+    part of the month and category's located visitors.
+    """
+    located = with_centroids(flows, centroids, ("origin", "poi"))
+    km = great_circle_km(F.col("origin_x"), F.col("origin_y"), F.col("poi_x"), F.col("poi_y"))
+    edges = list(bands)
+    label, lower = F.lit(_band_label(edges[-1], None)), F.lit(edges[-1])
+    for lo, hi in reversed(list(zip(edges[:-1], edges[1:]))):
+        label = F.when(km < hi, F.lit(_band_label(lo, hi))).otherwise(label)
+        lower = F.when(km < hi, F.lit(lo)).otherwise(lower)
+    per = located.groupBy("month", "category", label.alias("band"), lower.alias("lower_km")).agg(
+        F.sum("visitor_count").alias("visitors"), F.count("*").alias("flows")
+    )
+    total = F.sum("visitors").over(Window.partitionBy("month", "category"))
+    return per.withColumn("share", F.col("visitors") / total)

@@ -66,6 +66,14 @@ def origin_radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.radius_of_gyration(_home(spark, data_dir), centroids)
 
 
+def flow_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by distance band, category and month: how travel decays with distance."""
+    centroids = supply_jobs.block_group_centroids(spark, data_dir)
+    return analytics.distance_bands(_home(spark, data_dir), centroids).select(
+        "month", "category", "band", "lower_km", "visitors", "flows", "share"
+    )
+
+
 def od_home_daytime_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home against daytime visitors per destination and category, January 2019."""
     home = _home(spark, data_dir).where(F.col("month") == F.lit("2019-01-01").cast("date"))

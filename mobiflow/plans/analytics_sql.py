@@ -127,3 +127,25 @@ SELECT ms.month, ms.rows, CAST(coalesce(qs.n, 0) AS BIGINT) AS quarantined,
        CAST(coalesce(es.us, 0) AS BIGINT) AS entries_total, CAST(coalesce(es.ca, 0) AS BIGINT) AS canadian_total,
        CAST(coalesce(fs.v, 0) AS BIGINT) AS flows_total
 FROM ms LEFT JOIN qs USING (month) LEFT JOIN es USING (month) LEFT JOIN fs USING (month)"""
+
+# Visitors by distance band, category and month.
+DISTANCE_BANDS = f"""WITH {_H}, c AS ({BLOCK_GROUP_CENTROIDS}),
+j AS (
+  SELECT h.month, h.category, h.visitor_count AS v,
+         2 * 6371.0088 * asin(least(1.0, sqrt(
+           pow(sin(radians(d.y - o.y) / 2), 2)
+           + cos(radians(o.y)) * cos(radians(d.y)) * pow(sin(radians(d.x - o.x) / 2), 2)))) AS km
+  FROM h JOIN c o ON h.origin_cbg = o.GEOID JOIN c d ON h.poi_cbg = d.GEOID
+),
+b AS (
+  SELECT *, CASE WHEN km < 1 THEN '0-1' WHEN km < 2 THEN '1-2' WHEN km < 5 THEN '2-5'
+                 WHEN km < 10 THEN '5-10' WHEN km < 25 THEN '10-25' WHEN km < 50 THEN '25-50'
+                 WHEN km < 100 THEN '50-100' ELSE '100+' END AS band,
+            CASE WHEN km < 1 THEN 0.0 WHEN km < 2 THEN 1.0 WHEN km < 5 THEN 2.0
+                 WHEN km < 10 THEN 5.0 WHEN km < 25 THEN 10.0 WHEN km < 50 THEN 25.0
+                 WHEN km < 100 THEN 50.0 ELSE 100.0 END AS lower_km
+  FROM j
+),
+g AS (SELECT month, category, band, lower_km, CAST(SUM(v) AS BIGINT) AS visitors, COUNT(*) AS flows
+      FROM b GROUP BY ALL)
+SELECT *, visitors / SUM(visitors) OVER (PARTITION BY month, category) AS share FROM g"""
