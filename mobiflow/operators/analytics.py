@@ -165,18 +165,23 @@ def distance_by_category(flows: DataFrame, centroids: DataFrame) -> DataFrame:
 def radius_of_gyration(flows: DataFrame, centroids: DataFrame) -> DataFrame:
     """Spread of each origin's visits around their weighted centre, in degrees.
 
-    The centre comes from a window over the origin's flows, so the squared
-    distances are taken about it directly (no cancellation of large sums).
+    Two aggregations: the weighted centre per origin and month (map-side
+    combined), then squared distances about that centre.  The centre table
+    is joined back on (month, origin); adaptive execution broadcasts it once
+    its materialised size is known to be small, and otherwise splits a hot
+    origin with the skew-join rule, so no origin gathers its flows in one
+    task.
     """
     located = with_centroids(flows, centroids, ("poi",))
     w = F.col("visitor_count").cast("double")
-    by_origin = Window.partitionBy("month", "origin_cbg")
-    total = F.sum(w).over(by_origin)
-    cx = F.sum(w * F.col("poi_x")).over(by_origin) / total
-    cy = F.sum(w * F.col("poi_y")).over(by_origin) / total
-    spread = located.withColumn("_cx", cx).withColumn("_cy", cy)
+    centres = located.groupBy("month", "origin_cbg").agg(
+        F.sum("visitor_count").alias("visitors"),
+        (F.sum(w * F.col("poi_x")) / F.sum(w)).alias("_cx"),
+        (F.sum(w * F.col("poi_y")) / F.sum(w)).alias("_cy"),
+    )
+    spread = located.join(centres, ["month", "origin_cbg"])
     sq = w * (F.pow(F.col("poi_x") - F.col("_cx"), 2) + F.pow(F.col("poi_y") - F.col("_cy"), 2))
-    out = spread.groupBy("month", "origin_cbg").agg(F.sum("visitor_count").alias("visitors"), F.sum(sq).alias("_sq"))
+    out = spread.groupBy("month", "origin_cbg").agg(F.first("visitors").alias("visitors"), F.sum(sq).alias("_sq"))
     return out.select("month", "origin_cbg", "visitors", F.sqrt(F.col("_sq") / F.col("visitors")).alias("radius_deg"))
 
 
