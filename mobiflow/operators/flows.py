@@ -89,6 +89,27 @@ def monthly_flows(entries: DataFrame) -> DataFrame:
     return flows.withColumn("id", flow_id("origin_cbg", "category", "poi_cbg"))
 
 
+def pair_flows(
+    patterns: DataFrame,
+    months: Iterable[str] | None,
+    origin_column: str = HOME,
+    taxonomy: dict = DEFAULT_TAXONOMY,
+) -> DataFrame:
+    """Monthly visitors per origin and destination, all categories together.
+
+    Equal to summing the monthly flows over categories, but aggregated from
+    the map entries directly, which saves the category-level shuffle for
+    jobs that never look at categories.
+    """
+    entries = explode_visits(usable_rows(patterns, origin_column, taxonomy, months))
+    return (
+        entries.where(~is_canadian("origin"))
+        .withColumn("origin_cbg", pad_origin("origin"))
+        .groupBy("month", "origin_cbg", "poi_cbg")
+        .agg(F.sum("visitor_count").alias("visitor_count"))
+    )
+
+
 def od_monthly(
     patterns: DataFrame,
     months: Iterable[str] | None,

@@ -26,9 +26,13 @@ def origin_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.origin_outflow(_home(spark, data_dir))
 
 
+def _home_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.pair_flows(tables.foot_patterns(spark, data_dir), flow_jobs.HOME_MONTHS)
+
+
 def top_destinations_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three destinations each home block group visits most, per month."""
-    return analytics.top_destinations_per_origin(_home(spark, data_dir), 3)
+    return analytics.top_destinations_per_origin(_home_pairs(spark, data_dir), 3)
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def od_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reciprocal_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block group pairs visiting each other in the same month."""
-    return analytics.reciprocal_pairs(_home(spark, data_dir))
+    return analytics.reciprocal_pairs(_home_pairs(spark, data_dir))
 
 
 def cbg_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.functions.geometry import great_circle_km
-from mobiflow.operators import analytics, gravity, graph
+from mobiflow.operators import analytics, flows, gravity, graph
 from mobiflow.plans import flows as flow_jobs
 from mobiflow.plans import metro as metro_jobs
 from mobiflow.plans import supply as supply_jobs
+from mobiflow.sources import tables
 
 JANUARY = "2019-01-01"
 
@@ -20,9 +21,9 @@ def _january(df: DataFrame) -> DataFrame:
 
 def flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of block groups in the January home-flow network."""
-    home = _january(flow_jobs.od_monthly_home(spark, data_dir))
-    edges = home.groupBy(F.col("origin_cbg").alias("src"), F.col("poi_cbg").alias("dst")).agg(
-        F.sum("visitor_count").cast("double").alias("weight")
+    pairs = flows.pair_flows(tables.foot_patterns(spark, data_dir), ("2019-01",))
+    edges = pairs.select(
+        F.col("origin_cbg").alias("src"), F.col("poi_cbg").alias("dst"), F.col("visitor_count").cast("double").alias("weight")
     )
     return graph.pagerank(edges).select(F.col("node").alias("cbg"), "score")
 
@@ -75,9 +76,8 @@ def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gravity_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month fit of flows on origin size, destination supply and distance."""
-    home = flow_jobs.od_monthly_home(spark, data_dir)
-    pairs = home.groupBy("month", "origin_cbg", "poi_cbg").agg(F.sum("visitor_count").alias("visitor_count"))
-    origin_size = home.groupBy("month", "origin_cbg").agg(F.sum("visitor_count").alias("origin_size"))
+    pairs = flows.pair_flows(tables.foot_patterns(spark, data_dir), flow_jobs.HOME_MONTHS)
+    origin_size = pairs.groupBy("month", "origin_cbg").agg(F.sum("visitor_count").alias("origin_size"))
     dest_size = supply_jobs.poi_category_counts(spark, data_dir).groupBy(F.col("GEOID").alias("poi_cbg")).agg(
         F.sum("n").alias("dest_size")
     )
