@@ -129,13 +129,16 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, max_iter: int = 40) -> DataFrame:
     """Weighted label propagation communities on an undirected graph.
 
-    Each round every node adopts the label carrying the largest total edge
+    Each round a node may adopt the label carrying the largest total edge
     weight among its neighbours, its self-loop counting for its own label;
-    ties go to the smaller label.  Rounds stop when nothing changes or after
-    ``max_iter``.  Returns ``node, community, size``.
+    ties go to the smaller label.  Only half of the nodes, chosen by a hash
+    parity that alternates between rounds, may change in a round, which
+    stops the two-colour oscillation of fully synchronous updates.  Rounds
+    stop after two consecutive rounds without change or after ``max_iter``.
+    Returns ``node, community, size``.
     """
     undirected = (
         edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
@@ -153,20 +156,27 @@ def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
     )
     labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
     side = _vertex_side(labels.count())
-    for _ in range(max_iter):
+    quiet = 0
+    for step in range(max_iter):
         small = side(labels.select(F.col("node").alias("src"), F.col("label").alias("l")))
         votes = pairs.join(small, "src").groupBy("dst", "l").agg(F.sum("w").alias("votes"))
         winner = votes.groupBy(F.col("dst").alias("node")).agg(
             F.min_by("l", F.struct(-F.col("votes"), F.col("l"))).alias("cand")
         )
+        may_move = (F.abs(F.hash("node")) % 2) == (step % 2)
         nxt = (
             labels.join(winner, "node", "left")
-            .select("node", F.col("label").alias("old"), F.coalesce("cand", "label").alias("label"))
+            .select(
+                "node",
+                F.col("label").alias("old"),
+                F.when(may_move, F.coalesce("cand", "label")).otherwise(F.col("label")).alias("label"),
+            )
             .checkpoint()
         )
         changed = nxt.where(F.col("label") != F.col("old")).count()
         labels = nxt.select("node", "label")
-        if changed == 0:
+        quiet = quiet + 1 if changed == 0 else 0
+        if quiet >= 2:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")

@@ -80,6 +80,17 @@ def test_components_match_union_find(spark, small_dir):
     assert got == want
 
 
+def test_label_propagation_splits_weakly_linked_cliques(spark):
+    # Two made-up cliques of four nodes joined by one weak edge.
+    left, right = ["a1", "a2", "a3", "a4"], ["b1", "b2", "b3", "b4"]
+    rows = [(u, v, 10.0) for group in (left, right) for u in group for v in group if u < v]
+    rows.append(("a4", "b1", 1.0))
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double")
+    got = {r["node"]: r["community"] for r in graph.label_propagation(edges).collect()}
+    assert len({got[n] for n in left}) == 1 and len({got[n] for n in right}) == 1
+    assert got["a1"] != got["b1"]
+
+
 def test_communities_cover_every_node(spark, small_dir):
     out = network.flow_communities(spark, small_dir).toPandas()
     home = run_sql(flows_sql.MONTHLY_HOME_FLOWS, small_dir)
