@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and
-# shuffle sizes at runtime, skew joins split hot partitions, and UTC keeps
-# date arithmetic independent of the machine's zone.
+# shuffle sizes at runtime, skew joins split hot partitions, UTC keeps date
+# arithmetic independent of the machine's zone, and the RocksDB state store
+# keeps streaming de-duplication state on disk rather than on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

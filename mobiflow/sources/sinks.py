@@ -53,16 +53,23 @@ def write_single_csv(df: DataFrame, path: str, order: list[str] | None = None) -
     out.write.mode("overwrite").option("header", "true").option("quoteAll", "true").csv(path)
 
 
-def write_month_csv(df: DataFrame, path: str, order_col: str) -> None:
-    """One headed CSV per month, rows ordered by ``order_col`` as text.
-
-    Each month is written by one task (a month is one file by definition);
-    the sort spills to disk, so a large month streams instead of being held
-    in memory.  Codes are quoted so they read back unchanged.
+def write_month_csv(df: DataFrame, path: str, order_col: str, parts: int | None = None) -> None:
+    """Headed CSV files per month, rows ordered by ``order_col`` as text.
+
+    By default each month is one file, written by one task (the sort spills
+    to disk, so a large month streams instead of being held in memory).  For
+    months too large for one writer, ``parts`` range-partitions the rows by
+    month and ``order_col`` into that many ordered part files written in
+    parallel (a large month spans several); reading a month's parts in name
+    order gives its rows in order.
+    Codes are quoted so they read back unchanged.
     """
+    if parts:
+        laid_out = df.repartitionByRange(parts, "month", order_col)
+    else:
+        laid_out = df.repartition("month")
     (
-        df.repartition("month")
-        .sortWithinPartitions("month", order_col)
+        laid_out.sortWithinPartitions("month", order_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

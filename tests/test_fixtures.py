@@ -280,3 +280,20 @@ def test_export_round_trip_keeps_codes(spark, scratch_dir):
         ids = [row[0] for row in lines[1:]]
         assert ids == sorted(ids)
         assert all(len(row[2]) == 12 and len(row[3]) == 12 for row in lines[1:])
+
+
+def test_export_in_ordered_parts(spark, scratch_dir):
+    import csv
+    import glob
+
+    from mobiflow.sources import sinks
+
+    write_table(spark, scratch_dir, "foot_patterns", PATTERNS, PATTERN_SCHEMA)
+    home = flows.od_monthly_home(spark, scratch_dir).select("month", "id", "visitor_count")
+    sinks.write_month_csv(home, f"{scratch_dir}/parts", "id", parts=4)
+    for folder in glob.glob(f"{scratch_dir}/parts/month=*"):
+        ids = []
+        for path in sorted(glob.glob(f"{folder}/*.csv")):
+            with open(path, newline="") as f:
+                ids.extend(row[0] for row in list(csv.reader(f))[1:])
+        assert ids == sorted(ids)
