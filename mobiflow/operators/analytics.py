@@ -162,27 +162,31 @@ def distance_by_category(flows: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
-def radius_of_gyration(flows: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Spread of each origin's visits around their weighted centre, in degrees.
-
-    Two aggregations: the weighted centre per origin and month (map-side
-    combined), then squared distances about that centre.  The centre table
-    is joined back on (month, origin); adaptive execution broadcasts it once
-    its materialised size is known to be small, and otherwise splits a hot
-    origin with the skew-join rule, so no origin gathers its flows in one
-    task.
+def radius_of_gyration(flows: DataFrame, centroids: DataFrame, around: str = "origin") -> DataFrame:
+    """Spread of flows around their visitor-weighted centre, in degrees.
+
+    ``around='origin'``: per month and origin, the spread of its residents'
+    destinations (the radius of gyration).  ``around='destination'``: per
+    month and destination, the spread of its visitors' home origins (the
+    catchment radius).  Two aggregations: the weighted centre per group (map
+    side combined), then squared distances about it.  The centre table is
+    joined back on the group key; adaptive execution broadcasts it once its
+    materialised size is known to be small, and otherwise splits a hot group
+    with the skew-join rule, so no group gathers its flows in one task.
     """
-    located = with_centroids(flows, centroids, ("poi",))
+    key, far = ("origin_cbg", "poi") if around == "origin" else ("poi_cbg", "origin")
+    located = with_centroids(flows, centroids, (far,))
+    x, y = F.col(f"{far}_x"), F.col(f"{far}_y")
     w = F.col("visitor_count").cast("double")
-    centres = located.groupBy("month", "origin_cbg").agg(
+    centres = located.groupBy("month", key).agg(
         F.sum("visitor_count").alias("visitors"),
-        (F.sum(w * F.col("poi_x")) / F.sum(w)).alias("_cx"),
-        (F.sum(w * F.col("poi_y")) / F.sum(w)).alias("_cy"),
+        (F.sum(w * x) / F.sum(w)).alias("_cx"),
+        (F.sum(w * y) / F.sum(w)).alias("_cy"),
     )
-    spread = located.join(centres, ["month", "origin_cbg"])
-    sq = w * (F.pow(F.col("poi_x") - F.col("_cx"), 2) + F.pow(F.col("poi_y") - F.col("_cy"), 2))
-    out = spread.groupBy("month", "origin_cbg").agg(F.first("visitors").alias("visitors"), F.sum(sq).alias("_sq"))
-    return out.select("month", "origin_cbg", "visitors", F.sqrt(F.col("_sq") / F.col("visitors")).alias("radius_deg"))
+    spread = located.join(centres, ["month", key])
+    sq = w * (F.pow(x - F.col("_cx"), 2) + F.pow(y - F.col("_cy"), 2))
+    out = spread.groupBy("month", key).agg(F.first("visitors").alias("visitors"), F.sum(sq).alias("_sq"))
+    return out.select("month", key, "visitors", F.sqrt(F.col("_sq") / F.col("visitors")).alias("radius_deg"))
 
 
 def compare_sources(home: DataFrame, daytime: DataFrame) -> DataFrame:

@@ -70,6 +70,13 @@ def origin_radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.radius_of_gyration(_home(spark, data_dir), centroids)
 
 
+def destination_catchment_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each destination draws its visitors: spread of their home origins."""
+    centroids = supply_jobs.block_group_centroids(spark, data_dir)
+    pairs = _home_pairs(spark, data_dir)
+    return analytics.radius_of_gyration(pairs, centroids, around="destination")
+
+
 def flow_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors by distance band, category and month: how travel decays with distance."""
     centroids = supply_jobs.block_group_centroids(spark, data_dir)

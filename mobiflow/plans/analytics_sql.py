@@ -149,3 +149,15 @@ b AS (
 g AS (SELECT month, category, band, lower_km, CAST(SUM(v) AS BIGINT) AS visitors, COUNT(*) AS flows
       FROM b GROUP BY ALL)
 SELECT *, visitors / SUM(visitors) OVER (PARTITION BY month, category) AS share FROM g"""
+
+# Spread of each destination's visitors' home origins per month.
+CATCHMENT_RADIUS = f"""WITH {_H}, c AS ({BLOCK_GROUP_CENTROIDS}),
+p AS (
+  SELECT h.month, h.poi_cbg, h.origin_cbg, SUM(h.visitor_count) AS w, any_value(c.x) AS x, any_value(c.y) AS y
+  FROM h JOIN c ON h.origin_cbg = c.GEOID GROUP BY ALL
+),
+ctr AS (SELECT month, poi_cbg, SUM(w) AS tw, SUM(w * x) / SUM(w) AS cx, SUM(w * y) / SUM(w) AS cy
+        FROM p GROUP BY ALL)
+SELECT p.month, p.poi_cbg, CAST(any_value(ctr.tw) AS BIGINT) AS visitors,
+       sqrt(SUM(p.w * (pow(p.x - ctr.cx, 2) + pow(p.y - ctr.cy, 2))) / any_value(ctr.tw)) AS radius_deg
+FROM p JOIN ctr USING (month, poi_cbg) GROUP BY ALL"""

@@ -71,6 +71,7 @@ PAIRS = [
     (analytics.visits_per_place, analytics_sql.VISITS_PER_PLACE),
     (analytics.flow_reconciliation, analytics_sql.FLOW_RECONCILIATION),
     (analytics.flow_distance_bands, analytics_sql.DISTANCE_BANDS),
+    (analytics.destination_catchment_radius, analytics_sql.CATCHMENT_RADIUS),
     (landing.landing_manifest, landing_sql.PATTERNS_MANIFEST),
     (landing.dataset_summary, landing_sql.PRODUCT_SUMMARY),
     (landing.late_deliveries, landing_sql.LATE_FILES),
