@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiflow.sources import tables
@@ -160,3 +160,27 @@ def read_places_csv(spark: SparkSession, path: str | list[str], name_filter: str
         F.col("longitude").try_cast("double").alias("longitude"),
         F.col("latitude").try_cast("double").alias("latitude"),
     )
+
+
+def with_line_numbers(raw: DataFrame) -> DataFrame:
+    """Attach 1-based ``line_no`` per ``source_file`` in file order.
+
+    Valid because each delivered file is read whole by one task (gzip and
+    multi-line CSV are not split), so the scan's increasing row id follows
+    the file's order; one file's rows are numbered within its own task.
+    """
+    ordered = raw.withColumn("_seq", F.monotonically_increasing_id())
+    w = Window.partitionBy("source_file").orderBy("_seq")
+    return ordered.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_seq")
+
+
+def land_pattern_csv(spark: SparkSession, raw_path: str, out_path: str, name_filter: str = f"*{FOOT_MARKER}*") -> DataFrame:
+    """Land raw pattern CSV deliveries as the Parquet pattern table.
+
+    Adds ``source_file`` and ``line_no`` and writes one Parquet folder per
+    delivered file, so later jobs scan splittable, column-pruned data.
+    Returns the landed table as read back.
+    """
+    landed = with_line_numbers(read_pattern_csv(spark, raw_path, name_filter))
+    landed.write.mode("overwrite").partitionBy("source_file").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.geometry import covers_point, geometry_from_geojson, prepared_parts
 from mobiflow.sources import landing
-from mobiflow.sources.patterns import read_pattern_csv, read_places_csv
+from mobiflow.operators import flows
+from mobiflow.sources.patterns import land_pattern_csv, read_pattern_csv, read_places_csv
 
 
 def _write_gz(path: str, text: str) -> None:
@@ -66,3 +67,25 @@ def test_geojson_polygon_wrapped_as_one_part(spark):
         covers_point(F.col("parts"), F.lit(5.5), F.lit(5.5)).alias("b"),
     ).collect()
     assert [(r["a"], r["b"]) for r in got] == [(True, False), (True, True)]
+
+
+def test_landing_numbers_lines_per_file(spark, scratch_dir):
+    # Made-up deliveries: two files of three lines each.
+    header = "placekey,naics_code,poi_cbg,visitor_home_cbgs,visitor_daytime_cbgs\n"
+    for shard in (0, 1):
+        body = "".join(
+            f'k{shard}{i},722511,010730001001,"{{""010730002001"":{4 + i}}}",\n' for i in range(3)
+        )
+        _write_gz(f"{scratch_dir}/Foot_{shard}_2019-01-01.csv.gz", header + body)
+    landed = land_pattern_csv(spark, scratch_dir, f"{scratch_dir}/landed")
+    got = sorted((r["source_file"], r["line_no"], r["placekey"]) for r in landed.collect())
+    assert got == [
+        ("Foot_0_2019-01-01.csv.gz", 1, "k00"),
+        ("Foot_0_2019-01-01.csv.gz", 2, "k01"),
+        ("Foot_0_2019-01-01.csv.gz", 3, "k02"),
+        ("Foot_1_2019-01-01.csv.gz", 1, "k10"),
+        ("Foot_1_2019-01-01.csv.gz", 2, "k11"),
+        ("Foot_1_2019-01-01.csv.gz", 3, "k12"),
+    ]
+    (r,) = flows.od_monthly(landed, None).collect()
+    assert (r["origin_cbg"], r["visitor_count"]) == ("010730002001", 2 * (4 + 5 + 6))
