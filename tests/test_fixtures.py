@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from fixtures import (
     CROSSWALK_SCHEMA,
@@ -297,3 +298,24 @@ def test_export_in_ordered_parts(spark, scratch_dir):
             with open(path, newline="") as f:
                 ids.extend(row[0] for row in list(csv.reader(f))[1:])
         assert ids == sorted(ids)
+
+
+def test_quarantine_table_by_month(spark, scratch_dir):
+    write_table(spark, scratch_dir, "foot_patterns", PATTERNS, PATTERN_SCHEMA)
+    back = exports.write_quarantine(spark, scratch_dir, f"{scratch_dir}/quarantine")
+    got = {(r["month"].isoformat(), r["line_no"], r["reason"]) for r in back.collect()}
+    assert ("2019-02-01", 4, "malformed_map") in got and len(got) == 5
+
+
+def test_place_totals_csv_and_per_file_outputs(spark, scratch_dir):
+    import glob
+
+    write_table(spark, scratch_dir, "block_group_shapes", _shapes(), SHAPE_SCHEMA)
+    places = [(f"k{i}", "Made-up", "722511", x, y, f"Places_{i % 2}_2024-01-01.csv.gz", i) for i, ((x, y), _) in POINTS.items()]
+    write_table(spark, scratch_dir, "poi_places", places, PLACE_SCHEMA)
+    back = exports.write_poi_totals(spark, scratch_dir, f"{scratch_dir}/totals")
+    assert {r["GEOID"]: r["Dining"] for r in back.collect()} == {"A": 5, "B": 3}
+    assert len(glob.glob(f"{scratch_dir}/totals/*.csv")) == 1
+    exports.write_poi_counts_by_file(spark, scratch_dir, f"{scratch_dir}/per_file")
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/per_file/out_name=*"))
+    assert folders == ["out_name=Places_0_2024-01-01.csv", "out_name=Places_1_2024-01-01.csv"]
