@@ -59,3 +59,8 @@ def flow_id(origin_cbg: Column | str, category: Column | str, poi_cbg: Column |
 def is_canadian(origin: Column | str) -> Column:
     """Origins holding ``CA`` are Canadian census codes (``CA:35200001``)."""
     return _col(origin).contains("CA")
+
+
+def origin_as_given(origin: Column | str) -> Column:
+    """Canadian codes as given, other origin codes padded to 12 characters."""
+    return F.when(is_canadian(origin), _col(origin)).otherwise(pad_origin(origin))

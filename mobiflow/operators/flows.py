@@ -23,7 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobiflow.functions.geoids import flow_id, is_canadian, normalize_cbg, pad_origin
+from mobiflow.functions.geoids import flow_id, is_canadian, normalize_cbg, origin_as_given, pad_origin
 from mobiflow.functions.taxonomy import DEFAULT_TAXONOMY, category_of, naics_prefix
 from mobiflow.functions.visitor_maps import is_malformed, parse_visitor_map
 from mobiflow.sources.patterns import scan_patterns
@@ -158,18 +158,13 @@ def shard_flows(
 ) -> DataFrame:
     """Per-file partial flows; Canadian origins are kept as given."""
     entries = explode_visits(usable_rows(patterns, origin_column, taxonomy, months))
-    origin = F.when(is_canadian("origin"), F.col("origin")).otherwise(pad_origin("origin"))
     return (
-        entries.withColumn("origin_cbg", origin)
+        entries.withColumn("origin_cbg", origin_as_given("origin"))
         .groupBy("source_file", "shard", "month", "origin_cbg", "category", "poi_cbg")
         .agg(F.sum("visitor_count").alias("visitor_count"))
     )
 
 
-def _origin_as_given(col: str = "origin"):
-    return F.when(is_canadian(col), F.col(col)).otherwise(pad_origin(col))
-
-
 def unaggregated_entries(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
     """Merged map entries per file, destination and category.
 
@@ -180,7 +175,7 @@ def unaggregated_entries(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY)
     rows = usable_rows(patterns, HOME, taxonomy)
     entries = (
         explode_visits(rows)
-        .withColumn("origin_cbg", _origin_as_given())
+        .withColumn("origin_cbg", origin_as_given("origin"))
         .groupBy("source_file", "poi_cbg", "category", "origin_cbg")
         .agg(F.sum("visitor_count").alias("visitor_count"))
     )
@@ -204,7 +199,7 @@ def merged_maps(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataF
     rows = usable_rows(patterns, HOME, taxonomy)
     return (
         explode_visits(rows)
-        .withColumn("origin", _origin_as_given())
+        .withColumn("origin", origin_as_given("origin"))
         .groupBy("source_file", "poi_cbg", "category", "origin")
         .agg(
             F.max_by("visitor_count", "line_no").alias("last_count"),
