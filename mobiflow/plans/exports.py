@@ -43,18 +43,36 @@ SHARD_FILE_SCHEMA = StructType(
 
 
 def build_monthly_home(
-    spark: SparkSession, data_dir: str, out_path: str, months: Iterable[str] = flow_jobs.HOME_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str,
+    months: Iterable[str] = flow_jobs.HOME_MONTHS,
+    origin_column: str = flows.HOME,
 ) -> DataFrame:
-    """Write the monthly home flows of ``months`` into a month-partitioned table.
+    """Write the monthly flows of ``months`` into a month-partitioned table.
 
+    Home origins by default; pass ``flows.DAYTIME`` for daytime origins.
     Only the months run are replaced; rerunning a month rewrites it with the
     same rows.  Returns the table as read back.
     """
-    out = flows.od_monthly(tables.foot_patterns(spark, data_dir), tuple(months))
+    out = flows.od_monthly(tables.foot_patterns(spark, data_dir), tuple(months), origin_column)
     sinks.write_by_month(out.select(*flow_jobs.FLOW_COLUMNS), out_path)
     return sinks.read_by_month(spark, out_path).select(*flow_jobs.FLOW_COLUMNS)
 
 
+def build_intra_msa(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the intra-metro home flows partitioned by month; return coverage.
+
+    The county lookup is built once for all months; the coverage report
+    (areas, rows and visitors per month) is computed from the written table.
+    """
+    from mobiflow.operators.metro import coverage
+    from mobiflow.plans import metro as metro_jobs
+
+    sinks.write_by_month(metro_jobs.od_intra_msa(spark, data_dir), out_path)
+    return coverage(sinks.read_by_month(spark, out_path))
+
+
 def write_quarantine(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write the rows the home-flow job sets aside, partitioned by month."""
     bad = flows.quarantine_reasons(flow_jobs.patterns_scan(spark, data_dir))

@@ -68,3 +68,12 @@ def test_intra_metro_rows_are_home_rows(spark, mid_dir):
 def test_merge_last_never_exceeds_sum(spark, mid_dir):
     merged = flows.visitor_map_merge(spark, mid_dir)
     assert merged.where(F.col("last_count") > F.col("sum_count")).count() == 0
+
+
+def test_intra_table_coverage_matches_job(spark, small_dir, tmp_path):
+    from mobiflow.plans import exports
+
+    written = exports.build_intra_msa(spark, small_dir, str(tmp_path / "intra"))
+    direct = metro.msa_coverage(spark, small_dir)
+    cols = ["month", "n_msa", "n_rows", "visitors"]
+    assert _rows(written, cols) == _rows(direct, cols)
