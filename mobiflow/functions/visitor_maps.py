@@ -2,11 +2,12 @@
 
 Maps are parsed per row inside the JVM with ``from_json``.  Spark's JSON
 reader is lenient in ways the data contract is not (it ignores text after the
-object, accepts ``null`` counts and collapses repeated keys), so a parsed map
-is accepted only when its compact re-serialisation equals the cell with
-whitespace removed.  That admits exactly the strict objects with double
-quoted keys and whole-number counts, and rejects single quotes, trailing
-commas, fractional or quoted counts and cut-off text.
+object and accepts ``null`` counts), so a parsed map is accepted only when
+its values are all present and its compact re-serialisation equals the cell
+with the whitespace around structural characters removed.  That admits the
+strict objects with double-quoted keys and whole-number counts, and rejects
+single quotes, trailing commas, fractional or quoted counts, trailing text
+and cut-off text.  A map that repeats a key keeps every entry.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def parse_visitor_map(text: Column | str) -> Column:
     strict = (
         parsed.isNotNull()
         & F.forall(F.map_values(parsed), lambda v: v.isNotNull())
-        & (F.to_json(parsed) == F.regexp_replace(raw, r"\s+", ""))
+        & (F.to_json(parsed) == F.regexp_replace(F.trim(raw), r"\s*([{}:,])\s*", "$1"))
     )
     return F.when(strict, parsed)
 

@@ -10,8 +10,8 @@ in the jobs).
 # Strict visitor map: double-quoted keys, whole-number counts, no trailing
 # comma, optional whitespace between tokens.
 STRICT_MAP_RE = (
-    r'\s*\{\s*("[^"\\\s]*"\s*:\s*(0|-?[1-9][0-9]*)\s*'
-    r'(,\s*"[^"\\\s]*"\s*:\s*(0|-?[1-9][0-9]*)\s*)*)?\}\s*'
+    r'\s*\{\s*("[^"\\]*"\s*:\s*(0|-?[1-9][0-9]*)\s*'
+    r'(,\s*"[^"\\]*"\s*:\s*(0|-?[1-9][0-9]*)\s*)*)?\}\s*'
 )
 
 # Category of a three-digit prefix under the default taxonomy.

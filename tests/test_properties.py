@@ -67,3 +67,63 @@ def test_grid_join_equals_all_pairs(spark, small_dir, cell):
         .select("source_file", "line_no", "GEOID")
     )
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, brute.collect()))
+
+
+def _python_accepts(text: str):
+    """Reference decision in plain Python: strict object of whole-number counts.
+
+    Every key-value pair is kept in order, a repeated key included.
+    """
+    import json
+
+    pairs = []
+    try:
+        value = json.loads(text, object_pairs_hook=lambda kv: pairs.append(kv) or dict(kv))
+    except ValueError:
+        return None
+    if not isinstance(value, dict) or len(pairs) != 1:
+        return None
+    (kv,) = pairs
+    if any(not isinstance(v, int) or isinstance(v, bool) or not -(2**63) <= v < 2**63 for _, v in kv):
+        return None
+    return list(kv)
+
+
+codes = st.sampled_from(["010730002001", "CA:35200001", "11117030100", "a b", "x"])
+entry_lists = st.lists(st.tuples(codes, st.integers(-5, 10**12)), max_size=5)
+# Corruptions mimic the kinds seen in deliveries; all texts are made up.
+corruptions = st.sampled_from(["", "trailing_comma", "single_quotes", "float", "cut", "junk", "spaces"])
+
+
+def _render(entries, how):
+    body = ",".join(f'"{k}":{v}' for k, v in entries)
+    text = "{" + body + "}"
+    if how == "trailing_comma" and entries:
+        text = "{" + body + ",}"
+    elif how == "single_quotes":
+        text = text.replace('"', "'")
+    elif how == "float" and entries:
+        text = text.replace(f":{entries[0][1]}", f":{entries[0][1]}.0", 1)
+    elif how == "cut" and len(text) > 3:
+        text = text[: len(text) // 2]
+    elif how == "junk":
+        text = text + " x"
+    elif how == "spaces":
+        text = " { " + " , ".join(f'"{k}" : {v}' for k, v in entries) + " } "
+    return text
+
+
+@settings(max_examples=5, deadline=None)
+@given(cases=st.lists(st.tuples(entry_lists, corruptions), min_size=5, max_size=25))
+def test_strict_parser_matches_python_reference(spark, cases):
+    from mobiflow.functions.visitor_maps import parse_visitor_map
+
+    texts = [_render(e, how) for e, how in cases]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = df.select("i", F.map_entries(parse_visitor_map(F.col("t"))).alias("m"))
+    got = {r["i"]: r["m"] for r in parsed.collect()}
+    for i, text in enumerate(texts):
+        want = _python_accepts(text)
+        assert (got[i] is None) == (want is None), text
+        if want is not None:
+            assert [(e["key"], e["value"]) for e in got[i]] == want, text
