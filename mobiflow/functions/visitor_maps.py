@@ -1,7 +1,7 @@
 """Visitor maps: JSON object text of ``{origin code: visitor count}``.
 
 Maps are parsed per row inside the JVM with ``from_json``.  Spark's JSON
-reader is lenient in ways the data contract is not (it ignores text after the
+reader is more lenient than the strict format (it ignores text after the
 object and accepts ``null`` counts), so a parsed map is accepted only when
 its values are all present and its compact re-serialisation equals the cell
 with the whitespace around structural characters removed.  That admits the
