@@ -35,3 +35,16 @@ def test_spatial_join_is_an_equi_join(spark, small_dir):
     plan = _plan(supply.poi_totals(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_top_k_limits_before_the_shuffle(spark, small_dir):
+    from mobiflow.plans import analytics
+
+    plan = _plan(analytics.top_destinations_per_origin(spark, small_dir))
+    assert "WindowGroupLimit" in plan
+
+
+def test_no_python_in_supply_and_metro_jobs(spark, small_dir):
+    for df in (metro.msa_county_lookup(spark, small_dir), supply.block_group_centroids(spark, small_dir)):
+        plan = _plan(df)
+        assert "PythonUDF" not in plan and "EvalPython" not in plan
