@@ -168,7 +168,7 @@ def geometry_problem(geometry: Column) -> Column:
     """First failed check of a geometry, or null when it is valid."""
     rings = F.flatten(geometry)
     open_ring = F.exists(
-        rings, lambda r: (F.size(r) > 0) & ~F.coalesce(r[0] == F.element_at(r, -1), F.lit(False))
+        rings, lambda r: (F.size(r) > 0) & ~r[0].eqNullSafe(F.element_at(r, -1))
     )
     short_ring = F.exists(rings, lambda r: F.size(r) < 4)
     bad_vertex = F.exists(

@@ -145,3 +145,35 @@ l AS ({COUNTY_LOOKUP})
 SELECT l.msa, c.category, CAST(SUM(c.n) AS BIGINT) AS places,
        SUM(c.n) * 100000.0 / any_value(l.pop) AS per_100k
 FROM c JOIN l ON left(c.GEOID, 5) = l.countyfips GROUP BY ALL"""
+
+# Every place listing with its code as text and coordinates as doubles.
+PLACE_ROWS = """SELECT source_file, line_no, placekey, CAST(naics_code AS VARCHAR) AS naics_code,
+       CAST(longitude AS DOUBLE) AS longitude, CAST(latitude AS DOUBLE) AS latitude
+FROM poi_places"""
+
+# First failed geometry check per block group.
+GEOMETRY_PROBLEMS = """WITH parts AS (
+  SELECT geoid, unnest(geometry) AS part FROM block_group_shapes WHERE geometry IS NOT NULL
+),
+rings AS (SELECT geoid, unnest(part) AS ring FROM parts),
+vertices AS (SELECT geoid, unnest(ring) AS v FROM rings),
+ring_flags AS (
+  SELECT geoid,
+         bool_or(len(ring) > 0 AND ring[1] IS DISTINCT FROM ring[len(ring)]) AS open_ring,
+         bool_or(len(ring) < 4) AS short_ring
+  FROM rings GROUP BY geoid
+),
+vertex_flags AS (
+  SELECT geoid, bool_or(v IS NULL OR len(v) <> 2 OR v[1] IS NULL OR v[2] IS NULL) AS bad_vertex
+  FROM vertices GROUP BY geoid
+),
+checked AS (
+  SELECT s.geoid AS GEOID, CASE
+    WHEN s.geometry IS NULL THEN 'null_geometry'
+    WHEN coalesce(r.open_ring, false) THEN 'open_ring'
+    WHEN coalesce(r.short_ring, false) THEN 'short_ring'
+    WHEN coalesce(v.bad_vertex, false) THEN 'bad_vertex'
+  END AS problem
+  FROM block_group_shapes s LEFT JOIN ring_flags r USING (geoid) LEFT JOIN vertex_flags v USING (geoid)
+)
+SELECT * FROM checked WHERE problem IS NOT NULL"""

@@ -319,3 +319,14 @@ def test_place_totals_csv_and_per_file_outputs(spark, scratch_dir):
     exports.write_poi_counts_by_file(spark, scratch_dir, f"{scratch_dir}/per_file")
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/per_file/out_name=*"))
     assert folders == ["out_name=Places_0_2024-01-01.csv", "out_name=Places_1_2024-01-01.csv"]
+
+
+def test_geometry_checks_in_order(spark, scratch_dir):
+    ok = [[square(0, 0, 1, 1)]]
+    open_ring = [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0]]]]
+    short = [[[[0.0, 0.0], [1.0, 0.0], [0.0, 0.0]]]]
+    bad = [[[[0.0, 0.0], [1.0, 0.0, 2.0], [1.0, 1.0], [0.0, 0.0]]]]
+    rows = [("ok", ok, 1), ("open", open_ring, 1), ("short", short, 1), ("bad", bad, 1), ("none", None, 0)]
+    write_table(spark, scratch_dir, "block_group_shapes", rows, SHAPE_SCHEMA)
+    got = {r["GEOID"]: r["problem"] for r in supply.block_group_geometry_check(spark, scratch_dir).collect()}
+    assert got == {"open": "open_ring", "short": "short_ring", "bad": "bad_vertex", "none": "null_geometry"}

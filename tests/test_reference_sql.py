@@ -47,6 +47,8 @@ PAIRS = [
     (metro.intra_msa_share, metro_sql.INTRA_MSA_SHARE),
     (metro.msa_flow_matrix, metro_sql.AREA_FLOW_MATRIX),
     (metro.county_flow_matrix, metro_sql.COUNTY_FLOW_MATRIX),
+    (supply.places_scan, supply_sql.PLACE_ROWS),
+    (supply.block_group_geometry_check, supply_sql.GEOMETRY_PROBLEMS),
     (supply.poi_categorized, supply_sql.CATEGORIZED_PLACES),
     (supply.poi_in_polygon, supply_sql.POINTS_IN_BLOCK_GROUPS),
     (supply.poi_category_counts, supply_sql.BLOCK_GROUP_CATEGORY_COUNTS),
