@@ -35,10 +35,11 @@ def parse_visitor_map(text: Column | str) -> Column:
     """Strictly parsed map, or null when the text is null or malformed."""
     raw = _col(text)
     parsed = F.from_json(raw, MAP_TYPE, _JSON_OPTIONS)
+    compact = F.when(raw.rlike(r"\s"), F.regexp_replace(raw, r"\s*([{}:,])\s*", "$1")).otherwise(raw)
     strict = (
         parsed.isNotNull()
         & F.forall(F.map_values(parsed), lambda v: v.isNotNull())
-        & (F.to_json(parsed) == F.regexp_replace(F.trim(raw), r"\s*([{}:,])\s*", "$1"))
+        & (F.to_json(parsed) == compact)
     )
     return F.when(strict, parsed)
 
