@@ -44,3 +44,19 @@ def read_partial_counts(spark: SparkSession, path: str, key: str = "GEOID") -> D
 def totals_from_partials(spark: SparkSession, path: str) -> DataFrame:
     """Sum partial count files into one row per block group."""
     return sum_partial_counts(read_partial_counts(spark, path)).select("GEOID", *CATEGORIES)
+
+
+def read_partial_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Partial count tables written as Parquet with differing category columns.
+
+    Schemas are merged by column name (``mergeSchema``); a category a file
+    lacks reads as null.  Each category column must have one type across
+    files; counts written as doubles in some files and integers in others
+    belong in the CSV route.
+    """
+    return spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
+
+
+def totals_from_partial_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Sum Parquet partial count tables into one row per block group."""
+    return sum_partial_counts(read_partial_parquet(spark, path)).select("GEOID", *CATEGORIES)

@@ -330,3 +330,16 @@ def test_geometry_checks_in_order(spark, scratch_dir):
     write_table(spark, scratch_dir, "block_group_shapes", rows, SHAPE_SCHEMA)
     got = {r["GEOID"]: r["problem"] for r in supply.block_group_geometry_check(spark, scratch_dir).collect()}
     assert got == {"open": "open_ring", "short": "short_ring", "bad": "bad_vertex", "none": "null_geometry"}
+
+
+def test_partial_parquet_with_different_columns(spark, scratch_dir):
+    from mobiflow.sources.partials import totals_from_partial_parquet
+
+    spark.createDataFrame([("01", 1.0, 2.0)], "GEOID string, Dining double, Health double").write.parquet(
+        f"{scratch_dir}/pq/one"
+    )
+    spark.createDataFrame([("01", 7.0, 3.0), ("02", 1.0, 0.0)], "GEOID string, Education double, Health double").write.parquet(
+        f"{scratch_dir}/pq/two"
+    )
+    got = {r["GEOID"]: tuple(r)[1:] for r in totals_from_partial_parquet(spark, f"{scratch_dir}/pq").collect()}
+    assert got == {"01": (1, 7, 5, 0, 0), "02": (0, 1, 0, 0, 0)}
