@@ -1,0 +1 @@
+"""Reusable DataFrame operators: flows, metro lookup, spatial join, supply, analytics, graphs."""

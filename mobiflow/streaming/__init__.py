@@ -1,0 +1 @@
+"""Incremental and Structured Streaming versions of the jobs."""
