@@ -343,3 +343,21 @@ def test_partial_parquet_with_different_columns(spark, scratch_dir):
     )
     got = {r["GEOID"]: tuple(r)[1:] for r in totals_from_partial_parquet(spark, f"{scratch_dir}/pq").collect()}
     assert got == {"01": (1, 7, 5, 0, 0), "02": (0, 1, 0, 0, 0)}
+
+
+def test_heavily_repeated_line_counts_once(spark, scratch_dir):
+    # One made-up line delivered hundreds of times: a third of all rows are its copies.
+    copies = [pattern_row(F1, 1, "722511", "010730001001", '{"010730002001":10}')] * (2 * len(PATTERNS) * 10)
+    rows = PATTERNS * 10 + copies
+    write_table(spark, scratch_dir, "foot_patterns", rows, PATTERN_SCHEMA)
+    out = flows.od_monthly_home(spark, scratch_dir)
+    assert _as_dict(out) == EXPECTED_HOME
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        out.explain(mode="extended")
+    physical = buf.getvalue().split("== Physical Plan ==")[1]
+    # copies are folded by a partial aggregate before the de-duplication shuffle
+    assert "partial_first" in physical
