@@ -136,19 +136,23 @@ def unmatched_areas(pop_by_area: DataFrame, crosswalk: DataFrame, metro_shapes:
 def tag_ends(flows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the area of each flow end through a broadcast county lookup.
 
-    Adds ``origin_msa`` and ``dest_msa``.  With ``how='inner'`` flows with an
+    Both ends join the same broadcast table, so it is built and shipped
+    once.  Adds ``origin_msa`` and ``dest_msa``.  With ``how='inner'`` flows with an
     unmapped end are dropped; with ``'left'`` they keep a null area.
     """
     small = sized_broadcast(lookup.select("countyfips", "msa"))
-    dest = small.select(F.col("countyfips").alias("_dest_county"), F.col("msa").alias("dest_msa"))
-    orig = small.select(F.col("countyfips").alias("_origin_county"), F.col("msa").alias("origin_msa"))
+    dest, orig = small.alias("_d"), small.alias("_o")
     tagged = (
         flows.withColumn("_dest_county", county_of("poi_cbg"))
         .withColumn("_origin_county", county_of("origin_cbg"))
-        .join(dest, "_dest_county", how)
-        .join(orig, "_origin_county", how)
+        .join(dest, F.col("_dest_county") == F.col("_d.countyfips"), how)
+        .join(orig, F.col("_origin_county") == F.col("_o.countyfips"), how)
+    )
+    return tagged.select(
+        *[F.col(c) for c in flows.columns],
+        F.col("_d.msa").alias("dest_msa"),
+        F.col("_o.msa").alias("origin_msa"),
     )
-    return tagged.drop("_dest_county", "_origin_county")
 
 
 def same_area_flows(flows: DataFrame, lookup: DataFrame) -> DataFrame:
