@@ -6,7 +6,7 @@ check, while the edge table, which grows with the data, is only ever
 scanned.  Each iteration ends with a reliable ``checkpoint()`` into the
 shared checkpoint folder, which cuts the lineage so a lost executor recomputes
 one iteration, not all of them.  The only values brought to the driver are
-per-iteration scalars (a change measure and a dangling mass).
+scalars (a change measure per check, a node count, a total).
 """
 
 from __future__ import annotations
