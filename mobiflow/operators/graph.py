@@ -93,40 +93,48 @@ def pagerank(
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.  Returns
-    ``node, component, size``.
+    ``edges`` has ``src, dst``.  Two steps alternate until the edges no longer
+    change.  First every node links its larger neighbours to the smallest node
+    it knows; then it links its smaller neighbours, itself included, the same
+    way.  Both keep the components as they are, never add edges, and halve the
+    depth of a chain, so long chains need few rounds.  At the end each edge
+    joins a node to its component's smallest node.  A hot node's edges may be
+    split over tasks, since only its minimum is aggregated.  Returns
+    ``node, component, size``; an edge from a node to itself names a node.
     """
-    both = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    side = _vertex_side(labels.count())
-    for _ in range(max_iter):
-        small = side(labels.select(F.col("node").alias("src"), F.col("label").alias("l")))
-        offered = both.join(small, "src").groupBy("dst").agg(F.min("l").alias("offer"))
-        nxt = (
-            labels.join(offered.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                F.col("label").alias("old"),
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            )
+    links = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    nodes = _nodes(edges)
+    links = links.where("hi > lo").distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = links.union(links.select("lo", "hi")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
+        links = (
+            both.where("other > node")
+            .join(least, "node")
+            .select(F.col("other").alias("hi"), F.col("root").alias("lo"))
+            .distinct()
+        )
+        least = links.groupBy("hi").agg(F.min("lo").alias("root"))
+        links = (
+            links.join(least, "hi")
+            .select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("root").alias("lo"))
+            .where("hi > lo")
+            .distinct()
             .checkpoint()
         )
-        changed = nxt.where(F.col("label") != F.col("old")).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    labels = nodes.join(links.withColumnRenamed("hi", "node"), "node", "left").select(
+        "node", F.coalesce("lo", "node").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def label_propagation(edges: DataFrame, max_iter: int = 40) -> DataFrame:
