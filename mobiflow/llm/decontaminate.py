@@ -4,8 +4,7 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over the whole corpus.  A randomised singular value
 decomposition, whose products with the passage matrix run as Spark jobs, gives
 a latent space in which passages that share their telling words lie close.
-Every document is then read in overlapping windows.  Windows whose weight could
-not make up half a passage are passed over; the others are compared with all
+Every document is then read in overlapping windows, which are compared with all
 passages by cosine.  What is close is checked on the words: the longest common
 subsequence with the item must cover most of it, and its answer must be there.
 Rewordings that keep the order of most words are found as well as copies.
@@ -154,37 +153,48 @@ class LeakIndex:
 
     def __init__(self, items: list[Item], numbers: dict[bytes, int], weights: np.ndarray, space: np.ndarray) -> None:
         self.items, self.numbers = items, numbers
-        self.mass = np.append(weights, 0.0) ** 2
         self.space = np.vstack([space * weights[:, None], np.zeros(space.shape[1])]).astype(np.float32)
         found = [(k, [numbers[w] for w in p]) for k, item in enumerate(items) for p in passages(item.words)]
         self.owners = np.array([k for k, _ in found])
         vectors = np.array([self.space[terms].sum(axis=0) for _, terms in found])
-        self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T
-        self.least = min(self.mass[terms].sum() for _, terms in found) / 2
+        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9).astype(np.float32)
+        self.vectors = np.ascontiguousarray((vectors / self.lengths[:, None]).T, np.float32)
+
+    def _near(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Windows and passages that lie close; a window is named by its start.
+
+        The window's part along the passage must be half as long as the
+        passage, and half as long as the window.
+        """
+        steps = -(-len(terms) // WINDOW_STEP)
+        padded = np.full((steps + WINDOW_WORDS // WINDOW_STEP - 1) * WINDOW_STEP, len(self.space) - 1)
+        padded[: len(terms)] = terms
+        padded = padded.reshape(-1, WINDOW_STEP)
+        span = WINDOW_WORDS // WINDOW_STEP
+        for first in range(0, steps, 1024):
+            parts = self.space[padded[first : first + 1024 + span - 1]].sum(axis=1)
+            count = len(parts) - span + 1
+            windows = sum(parts[k : k + count] for k in range(span))
+            lengths = np.linalg.norm(windows, axis=1)
+            long = np.flatnonzero(lengths >= COSINE * self.lengths.min())
+            along = windows[long] @ self.vectors
+            window, passage = np.nonzero(along >= COSINE * self.lengths)
+            near = along[window, passage] >= COSINE * lengths[long[window]]
+            starts = (first + long[window[near]]) * WINDOW_STEP
+            yield from zip(starts.tolist(), passage[near].tolist(), strict=True)
 
     def leaks(self, words: list[bytes]) -> dict[int, float]:
         """Items that a document holds, each with the share of its words."""
-        terms = np.fromiter(map(self.numbers.get, words, repeat(len(self.mass) - 1)), np.int32, len(words))
-        sums = np.concatenate([[0.0], np.cumsum(self.mass[terms])])
-        starts = np.arange(0, max(1, len(words) - WINDOW_WORDS + WINDOW_STEP), WINDOW_STEP)
-        ends = np.minimum(starts + WINDOW_WORDS, len(words))
-        starts = starts[sums[ends] - sums[starts] >= self.least]
+        terms = np.fromiter(map(self.numbers.get, words, repeat(len(self.space) - 1)), np.int32, len(words))
         found: dict[int, float] = {}
-        for block in range(0, len(starts), 512):
-            at = np.minimum(starts[block : block + 512, None] + np.arange(WINDOW_WORDS), len(words))
-            vectors = self.space[np.append(terms, len(self.mass) - 1)[at]].sum(axis=1)
-            lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            near = np.argwhere((vectors / lengths) @ self.vectors >= COSINE)
-            for window, passage in near.tolist():
-                number = int(self.owners[passage])
-                item = self.items[number]
-                if found.get(item.item_id, 0) == 1:
-                    continue
-                start = int(starts[block + window])
-                text = words[max(0, start - len(item.words)) : start + WINDOW_WORDS + len(item.words)]
-                share = common_length(item.words, text) / len(item.words)
-                if share >= OVERLAP and common_length(item.answer, text) >= OVERLAP * len(item.answer):
-                    found[item.item_id] = max(share, found.get(item.item_id, 0))
+        for start, passage in self._near(terms):
+            item = self.items[self.owners[passage]]
+            if found.get(item.item_id, 0) == 1:
+                continue
+            text = words[max(0, start - len(item.words)) : start + WINDOW_WORDS + len(item.words)]
+            share = common_length(item.words, text) / len(item.words)
+            if share >= OVERLAP and common_length(item.answer, text) >= OVERLAP * len(item.answer):
+                found[item.item_id] = max(share, found.get(item.item_id, 0))
         return found
 
 
