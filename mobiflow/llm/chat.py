@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from mobiflow.llm.texts import small_batches
+from mobiflow.llm.texts import byte_letters, small_batches
 
 START, ROLE_END, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -116,17 +116,6 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, learned_role: st
     )
 
 
-def _byte_values() -> dict[str, int]:
-    """Which byte each character of the byte-level alphabet stands for.
-
-    Printable Latin-1 characters stand for their own code; the other bytes
-    take the code points from 256 on, in order.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(0x100) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
-
-
 def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Read formatted conversations back from their tokens.
 
@@ -136,7 +125,8 @@ def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame
         spec = formatted.sparkSession.sparkContext.broadcast(file.read())
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, values = chat_tokenizer(spec.value), _byte_values()
+        tokenizer = chat_tokenizer(spec.value)
+        values = {letter: byte for byte, letter in byte_letters().items()}
         marks = {tokenizer.token_to_id(mark): mark.encode() for mark in (START, ROLE_END, END)}
         pieces = {number: bytes(values[c] for c in token) for token, number in tokenizer.get_vocab(False).items() if number not in marks}
         pieces |= marks

@@ -42,3 +42,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for their own code; the other bytes
+    take the code points from 256 on, in order.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(0x100) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + k) for k, byte in enumerate(others)}
+
+
+def forget_recent(known: dict, limit: int) -> None:
+    """Bound a memory of words: once full, the half that came last goes.
+
+    Frequent words come early, so most of what is looked up again stays.
+    """
+    if len(known) >= limit:
+        for _ in range(limit // 2):
+            known.popitem()

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -31,14 +32,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mobiflow.llm.bpe import tokenizer_file
-from mobiflow.llm.texts import documents, small_batches, utf8
+from mobiflow.llm.texts import byte_letters, documents, forget_recent, small_batches, utf8
 from mobiflow.session import scratch_path
 
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 64_000_000
 BATCH_TOKENS = 1 << 20
 END_ID = 2
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 900_000
+
+STOPS = ".,;:!?"
 
 # What Unicode counts as white space.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -51,13 +54,12 @@ class ChunkEncoder(dict):
     a chunk is a run without white space, with the single space before it, or
     a run of white space.  The tokenizers library encodes each chunk once.
 
-    In most texts every space and line feed is followed by a word.  There a
+    In many texts no space or line feed follows another.  There a
     plain split finds the chunks, and a word stands for itself after a space,
     or after the line feed that it starts with.  Chunks of other texts are
     remembered under tuples.
     """
 
-    gap = re.compile(r"[ \n](?!\S)")
     chunks = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
     def __init__(self, spec: str) -> None:
@@ -66,18 +68,33 @@ class ChunkEncoder(dict):
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         added = self.library.get_added_tokens_decoder().values()
         self.added_pattern = re.compile("|".join(re.escape(token.content) for token in added) or "(?!)")
+        self.letters = byte_letters()
 
     def _by_library(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def _plain_word(self, word: str) -> bytes | None:
+        """Ids of Latin letters after a space, and of stops after them.
+
+        Such a chunk is one piece of letters and one of stops, so the model can
+        take them without the pre-tokenizer's pass.
+        """
+        letters = word.rstrip(STOPS)
+        if not letters.isalpha() or max(letters) > "\xff":
+            return None
+        tokens = self.library.model.tokenize(f" {letters}".encode().decode("latin-1").translate(self.letters))
+        if len(letters) < len(word):
+            tokens += self.library.model.tokenize(word[len(letters) :])
+        return array(self.kind.char, [token.id for token in tokens]).tobytes()
+
     def __missing__(self, key: str | tuple[str]) -> bytes:
         if isinstance(key, tuple):
-            chunk = key[0]
+            ids = self._by_library(key[0])
+        elif key.startswith("\n"):
+            ids = self._by_library(key)
         else:
-            chunk = key if key.startswith("\n") else f" {key}"
-        ids = self._by_library(chunk)
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
+            ids = self._plain_word(key) or self._by_library(f" {key}")
+        forget_recent(self, REMEMBERED_CHUNKS)
         self[key] = ids
         return ids
 
@@ -89,9 +106,9 @@ class ChunkEncoder(dict):
                 out += self.encode(text[start : special.start()]), self._by_library(special.group())
                 start = special.end()
             return b"".join([*out, self.encode(text[start:])])
-        if self.gap.search(text):
-            return b"".join(map(self.__getitem__, zip(self.chunks.findall(text), strict=True)))
         first, *others = text.replace("\n", " \n").split(" ")
+        if "" in others or "\n" in others:
+            return b"".join(map(self.__getitem__, zip(self.chunks.findall(text), strict=True)))
         return self._by_library(first) + b"".join(map(self.__getitem__, others))
 
 
