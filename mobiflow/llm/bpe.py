@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mobiflow.llm.texts import documents, small_batches, utf8
+from mobiflow.llm.texts import byte_letters, documents, forget_recent, small_batches, utf8
 
 WORD_END = "\x00"
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 700_000
+REMEMBERED_BORDERS = 400_000
 NEVER = float("inf")
 
 
@@ -69,6 +71,26 @@ class PrefixEncoder(dict):
             text = token.removesuffix(suffix) + WORD_END if ends else token
             self.automaton.add_word(text, (number, len(text)))
         self.automaton.make_automaton()
+        self.letters = byte_letters()
+        self.lowers = self._lowers_latin()
+
+    def _lowers_latin(self) -> bool:
+        """Whether Latin letters are only lowered, and are one piece before a stop."""
+        latin = "".join(filter(str.isalpha, map(chr, range(0x100))))
+        shown = latin.lower().encode().decode("latin-1").translate(self.letters)
+        text = self.library.normalizer.normalize_str(latin) if self.library.normalizer else latin
+        pieces = [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(f"{text}.")]
+        return text == latin.lower() and pieces == [shown, "."]
+
+    def _pieces(self, word: str) -> list[str]:
+        """Normalized pieces of a word; plain words do without the library."""
+        letters = word.removesuffix(".")
+        if self.lowers and letters.isalpha() and max(letters) <= "\xff":
+            shown = letters.lower().encode().decode("latin-1").translate(self.letters)
+            return [shown] if letters == word else [shown, "."]
+        if self.library.normalizer:
+            word = self.library.normalizer.normalize_str(word)
+        return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(word)]
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that stand at one edge while ``token`` forms, each with the
@@ -98,8 +120,7 @@ class PrefixEncoder(dict):
             for a, a_taken in self._edge(left, 1)
             for b, b_taken in self._edge(right, 0)
         )
-        if len(self.borders) >= REMEMBERED_WORDS:
-            self.borders.clear()
+        forget_recent(self.borders, REMEMBERED_BORDERS)
         self.borders[left, right] = held
         return held
 
@@ -130,15 +151,10 @@ class PrefixEncoder(dict):
     def __missing__(self, word: bytes | str) -> bytes:
         """Packed ids of a word (bytes) or of a pre-tokenized piece (str)."""
         if isinstance(word, str):
-            ids = np.array(self.encode_piece(word), "<u4").tobytes()
+            ids = array("I", self.encode_piece(word)).tobytes()
         else:
-            text = word.decode()
-            if self.library.normalizer:
-                text = self.library.normalizer.normalize_str(text)
-            pieces = self.library.pre_tokenizer.pre_tokenize_str(text)
-            ids = b"".join([self[piece] for piece, _ in pieces])
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+            ids = b"".join([self[piece] for piece in self._pieces(word.decode())])
+        forget_recent(self, REMEMBERED_WORDS)
         self[word] = ids
         return ids
 
