@@ -15,7 +15,6 @@ its label says good quality and not toxic.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -84,26 +83,29 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
 
-def fit_view(rows: list[set[bytes]], labels: np.ndarray, features: int = FEATURES) -> View:
-    """Fit a view on the features that tell the labels apart best."""
-    seen = [Counter(), Counter()]
-    for row, label in zip(rows, labels.tolist(), strict=True):
-        seen[int(label)].update(row)
-    bad, good = ((labels == value).sum() + 1 for value in (0, 1))
+def fit_view(rows: list[np.ndarray], labels: np.ndarray, size: int, features: int = FEATURES) -> np.ndarray:
+    """Fit a view on the features that tell the labels apart best.
 
-    def contrast(feature: bytes) -> float:
-        a, b = seen[0][feature], seen[1][feature]
-        share = (a + b + 1) / (bad + good)
-        return abs(a / bad - b / good) / math.sqrt(max(share * (1 - share), 1e-9) * (1 / bad + 1 / good))
-
-    common = sorted(f for f in seen[0].keys() | seen[1].keys() if seen[0][f] + seen[1][f] >= LEAST_DOCUMENTS)
-    chosen = {f: k for k, f in enumerate(sorted(common, key=contrast, reverse=True)[:features])}
-    at = [[chosen[f] for f in row & chosen.keys()] for row in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(row) for row in at])
-    column = np.array([k for row in at for k in row], np.int64)
+    ``rows`` hold the numbers of their features, below ``size``.  Returns a
+    weight for each feature, mostly zero, and the bias at the end.
+    """
+    owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+    column = np.concatenate(rows)
+    good = np.bincount(column, labels[owner], size)
+    bad = np.bincount(column, minlength=size) - good
+    n_good, n_bad = labels.sum() + 1, len(labels) - labels.sum() + 1
+    share = (good + bad + 1) / (n_good + n_bad)
+    contrast = np.abs(good / n_good - bad / n_bad) / np.sqrt(share * np.maximum(1 - share, 1e-9))
+    contrast[good + bad < LEAST_DOCUMENTS] = 0
+    chosen = np.argsort(-contrast, kind="stable")[:features]
+    chosen = chosen[contrast[chosen] > 0]
+    place = np.full(size, -1)
+    place[chosen] = np.arange(len(chosen))
+    column = place[column]
+    owner, column = owner[column >= 0], column[column >= 0]
     weights, bias = np.zeros(len(chosen)), 0.0
     scale, bias_scale = np.full(len(chosen), 1e-8), 1e-8
-    balance = np.where(labels == 1, len(rows) / (2 * good), len(rows) / (2 * bad))
+    balance = np.where(labels == 1, len(rows) / (2 * n_good), len(rows) / (2 * n_bad))
     for _ in range(150):
         scores = bias + np.bincount(owner, weights[column], len(rows))
         error = balance * (_sigmoid(scores) - labels) / len(rows)
@@ -112,7 +114,9 @@ def fit_view(rows: list[set[bytes]], labels: np.ndarray, features: int = FEATURE
         bias_scale += error.sum() ** 2
         weights -= 0.3 * slope / np.sqrt(scale)
         bias -= 0.3 * error.sum() / math.sqrt(bias_scale)
-    return View({f: float(weights[k]) for f, k in chosen.items()}, bias)
+    found = np.zeros(size + 1)
+    found[chosen], found[-1] = weights, bias
+    return found
 
 
 def fit_mix(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -147,40 +151,60 @@ def _views(batch: pa.RecordBatch) -> Iterator[tuple[set[bytes], set[bytes]]]:
         yield text_view(text), page_view(text, lang, source, n_chars)
 
 
-def cotrain(
-    views: list[tuple[set[bytes], set[bytes]]], labels: np.ndarray, pool: list[tuple[set[bytes], set[bytes]]], rounds: int = ROUNDS
-) -> QualityModel:
+class FeatureRows:
+    """The features of sampled documents as numbers, one list for each view."""
+
+    def __init__(self) -> None:
+        self.numbers: tuple[dict[bytes, int], dict[bytes, int]] = {}, {}
+        self.rows: tuple[list[np.ndarray], list[np.ndarray]] = [], []
+
+    def add(self, *views: list[bytes]) -> None:
+        for numbers, rows, features in zip(self.numbers, self.rows, views, strict=True):
+            rows.append(np.array([numbers.setdefault(f, len(numbers)) for f in features], np.int32))
+
+    def scores(self, side: int, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of the chosen rows under the weights of one view."""
+        return np.array([weights[self.rows[side][k]].sum() + weights[-1] for k in chosen.tolist()])
+
+    def view(self, side: int, weights: np.ndarray) -> View:
+        """The weights by feature, without zeros."""
+        return View({f: float(weights[k]) for f, k in self.numbers[side].items() if weights[k]}, float(weights[-1]))
+
+
+def cotrain(features: FeatureRows, labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
     """Train both views on labelled rows and on each other's sure guesses.
 
+    ``labels`` is 1, 0 or, for a row of the unlabelled pool, not a number.
     Every fifth labelled row is kept out for the calibration.
     """
-    if len(set(labels.tolist())) < 2:
+    known, pool = np.flatnonzero(~np.isnan(labels)), np.flatnonzero(np.isnan(labels))
+    if len(set(labels[known].tolist())) < 2:
         # With one kind of label there is nothing to tell apart.
-        known = float(labels[0]) if len(labels) else 1.0
-        return QualityModel(View(), View(), np.array([0.0, 0.0, 10.0 if known else -10.0]))
-    held = np.arange(len(labels)) % 5 == 0
-    if len(set(labels[held].tolist())) < 2 or len(set(labels[~held].tolist())) < 2:
-        held = np.ones(len(labels), bool)
-    fit = ~held if not held.all() else held
-    own = [[row[side] for row, use in zip(views, fit, strict=True) if use] for side in (0, 1)]
+        good = not len(known) or labels[known[0]] == 1
+        return QualityModel(View(), View(), np.array([0.0, 0.0, 10.0 if good else -10.0]))
+    held = known[::5]
+    own = np.setdiff1d(known, held)
+    if len(set(labels[held].tolist())) < 2 or len(set(labels[own].tolist())) < 2:
+        held = own = known
     extra: list[dict[int, float]] = [{}, {}]
     for turn in range(rounds + 1):
-        trained = [
-            fit_view(own[side] + [pool[k][side] for k in extra[side]], np.array([*labels[fit], *extra[side].values()]))
-            for side in (0, 1)
-        ]
-        known = np.array([[trained[s].score(row[s]) for s in (0, 1)] for row, out in zip(views, held, strict=True) if out])
-        if turn == rounds or not pool:
+        trained = []
+        for side in (0, 1):
+            rows = [features.rows[side][k] for k in (*own.tolist(), *extra[side])]
+            targets = np.array([*labels[own], *extra[side].values()])
+            trained.append(fit_view(rows, targets, len(features.numbers[side])))
+        checked = np.column_stack([features.scores(side, held, trained[side]) for side in (0, 1)])
+        if turn == rounds or not len(pool):
             break
-        guesses = np.array([[trained[s].score(row[s]) for s in (0, 1)] for row in pool])
         for side in (0, 1):
-            mix = fit_mix(known[:, [side]], labels[held])
-            chance = _sigmoid(np.column_stack([np.clip(guesses[:, side], -10, 10), np.ones(len(pool))]) @ mix)
+            mix = fit_mix(checked[:, [side]], labels[held])
+            guesses = np.clip(features.scores(side, pool, trained[side]), -10, 10)
+            chance = _sigmoid(guesses * mix[0] + mix[1])
             order = np.argsort(-np.abs(chance - 0.5), kind="stable")
             sure = order[np.abs(chance[order] - 0.5) >= SURE - 0.5]
             for k in sure[: int(MOVED_SHARE * len(pool))].tolist():
-                extra[1 - side].setdefault(k, float(chance[k] > 0.5))
-    return QualityModel(trained[0], trained[1], fit_mix(known, labels[held]))
+                extra[1 - side].setdefault(int(pool[k]), float(chance[k] > 0.5))
+    return QualityModel(*(features.view(side, trained[side]) for side in (0, 1)), fit_mix(checked, labels[held]))
 
 
 def _with_columns(docs: DataFrame) -> DataFrame:
@@ -213,14 +237,10 @@ def train_quality(
         .collect()
     )
     rows.sort(key=lambda row: (row.doc_id, row.good or 0, row.words, row.page))
-    views = [(set(row.words.split(b"\n")), set(row.page.split(b"\n"))) for row in rows]
-    goods = [row.good for row in rows]
-    return cotrain(
-        [view for view, good in zip(views, goods, strict=True) if good is not None],
-        np.array([good for good in goods if good is not None], float),
-        [view for view, good in zip(views, goods, strict=True) if good is None],
-        rounds,
-    )
+    features = FeatureRows()
+    for row in rows:
+        features.add(bytes(row.words).split(b"\n"), bytes(row.page).split(b"\n"))
+    return cotrain(features, np.array([math.nan if row.good is None else row.good for row in rows], float), rounds)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
