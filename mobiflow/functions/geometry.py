@@ -100,8 +100,12 @@ def covers_point(parts: Column, px: Column, py: Column) -> Column:
 
 
 def grid_cells(parts: Column, cell_size: float) -> Column:
-    """Distinct grid cells ``struct<cx, cy>`` touched by the parts' boxes."""
+    """Distinct grid cells ``struct<cx, cy>`` touched by the parts' boxes.
+
+    A part with an empty ring has no box and touches none.
+    """
     s = F.lit(float(cell_size))
+    parts = F.filter(parts, lambda p: p["minx"].isNotNull())
 
     def cells(p: Column) -> Column:
         xs = F.sequence(F.floor(p["minx"] / s), F.floor(p["maxx"] / s))

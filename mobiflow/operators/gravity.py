@@ -36,7 +36,8 @@ def design(flows: DataFrame) -> DataFrame:
     Expects ``origin_size``, ``dest_size`` and ``km`` columns; flows within
     one block group (zero distance) or with an empty side are left out.
     """
-    usable = flows.where((F.col("km") > 0) & (F.col("origin_size") > 0) & (F.col("dest_size") > 0))
+    positive = [F.col(name) > 0 for name in ("km", "origin_size", "dest_size", "visitor_count")]
+    usable = flows.where(positive[0] & positive[1] & positive[2] & positive[3])
     return usable.select(
         "month",
         F.lit(1.0).alias("one"),

@@ -163,3 +163,9 @@ def test_heavy_origins_exact_shares(spark, mid_dir):
     merged = heavy.merge(got, on=["month", "origin_cbg"], how="outer")
     assert merged.share_est.notna().all() and merged.share.notna().all()
     assert (merged.share_est - merged.share).abs().max() < 1e-4
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(200).selectExpr("(id * 77) % 201 as src", "((id + 1) * 77) % 201 as dst")
+    rows = graph.connected_components(chain).collect()
+    assert {(row.component, row["size"]) for row in rows} == {(0, 201)}
