@@ -172,7 +172,8 @@ def radius_of_gyration(flows: DataFrame, centroids: DataFrame, around: str = "or
     side combined), then squared distances about it.  The centre table is
     joined back on the group key; adaptive execution broadcasts it once its
     materialised size is known to be small, and otherwise splits a hot group
-    with the skew-join rule, so no group gathers its flows in one task.
+    with the skew-join rule, so no group gathers its flows in one task.  A group
+    without visitors has no centre and a null spread.
     """
     key, far = ("origin_cbg", "poi") if around == "origin" else ("poi_cbg", "origin")
     located = with_centroids(flows, centroids, (far,))
@@ -180,13 +181,13 @@ def radius_of_gyration(flows: DataFrame, centroids: DataFrame, around: str = "or
     w = F.col("visitor_count").cast("double")
     centres = located.groupBy("month", key).agg(
         F.sum("visitor_count").alias("visitors"),
-        (F.sum(w * x) / F.sum(w)).alias("_cx"),
-        (F.sum(w * y) / F.sum(w)).alias("_cy"),
+        F.try_divide(F.sum(w * x), F.sum(w)).alias("_cx"),
+        F.try_divide(F.sum(w * y), F.sum(w)).alias("_cy"),
     )
     spread = located.join(centres, ["month", key])
     sq = w * (F.pow(x - F.col("_cx"), 2) + F.pow(y - F.col("_cy"), 2))
     out = spread.groupBy("month", key).agg(F.first("visitors").alias("visitors"), F.sum(sq).alias("_sq"))
-    return out.select("month", key, "visitors", F.sqrt(F.col("_sq") / F.col("visitors")).alias("radius_deg"))
+    return out.select("month", key, "visitors", F.sqrt(F.try_divide("_sq", "visitors")).alias("radius_deg"))
 
 
 def compare_sources(home: DataFrame, daytime: DataFrame) -> DataFrame:
@@ -248,4 +249,4 @@ def distance_bands(flows: DataFrame, centroids: DataFrame, bands=DISTANCE_BANDS_
         F.sum("visitor_count").alias("visitors"), F.count("*").alias("flows")
     )
     total = F.sum("visitors").over(Window.partitionBy("month", "category"))
-    return per.withColumn("share", F.col("visitors") / total)
+    return per.withColumn("share", F.try_divide(F.col("visitors"), total))

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.geoids import flow_id, is_canadian, normalize_cbg, origin_as_given, pad_origin
 from mobiflow.functions.taxonomy import DEFAULT_TAXONOMY, category_of, naics_prefix
-from mobiflow.functions.visitor_maps import is_malformed, parse_visitor_map
+from mobiflow.functions.visitor_maps import is_malformed, is_visitor_map, parse_visitor_map, read_visitor_map
 from mobiflow.sources.patterns import scan_patterns
 
 HOME = "visitor_home_cbgs"
@@ -68,14 +68,27 @@ def usable_rows(
     )
     if dedupe:
         rows = rows.dropDuplicates(["source_file", "line_no"])
-    rows = rows.withColumn("visits", parse_visitor_map("_text")).drop("_text")
-    return rows.where(F.col("visits").isNotNull())
+    return rows.where(is_visitor_map("_text")).withColumn("visits", read_visitor_map("_text")).drop("_text")
 
 
 def explode_visits(rows: DataFrame) -> DataFrame:
-    """One row per map entry: ``origin`` as given and its ``visitor_count``."""
+    """One row per map entry: its ``position``, ``origin`` as given and ``visitor_count``.
+
+    The outer form is used because the optimizer guards the inner one with a
+    filter on the map, which would parse every map again.
+    """
     keep = [c for c in rows.columns if c != "visits"]
-    return rows.select(*keep, F.explode("visits").alias("origin", "visitor_count"))
+    entries = rows.select(*keep, F.posexplode_outer("visits").alias("position", "origin", "visitor_count"))
+    return entries.where(F.col("origin").isNotNull())
+
+
+def _entry_order() -> Column:
+    """Order of entries in a file: by line, then by position in the line's map.
+
+    One number, so that the aggregation can hash; a map has far fewer than
+    2^20 entries, since its keys are block groups.
+    """
+    return F.shiftleft("line_no", 20) + F.col("position")
 
 
 def monthly_flows(entries: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ def last_value_entries(
     rows = usable_rows(patterns, origin_column, taxonomy, months, dedupe=False)
     entries = explode_visits(rows)
     return entries.groupBy("source_file", "month", "poi_cbg", "category", "origin").agg(
-        F.max_by("visitor_count", "line_no").alias("visitor_count")
+        F.max_by("visitor_count", _entry_order()).alias("visitor_count")
     )
 
 
@@ -195,14 +208,13 @@ def unaggregated_entries(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY)
 
 
 def merged_maps(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
-    """Per file, destination, category and origin: last and summed counts."""
+    """Per file, destination, category and origin as given: last and summed counts."""
     rows = usable_rows(patterns, HOME, taxonomy)
     return (
         explode_visits(rows)
-        .withColumn("origin", origin_as_given("origin"))
         .groupBy("source_file", "poi_cbg", "category", "origin")
         .agg(
-            F.max_by("visitor_count", "line_no").alias("last_count"),
+            F.max_by("visitor_count", _entry_order()).alias("last_count"),
             F.sum("visitor_count").alias("sum_count"),
         )
     )

@@ -87,7 +87,7 @@ def flow_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def od_home_daytime_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home against daytime visitors per destination and category, January 2019."""
-    home = _home(spark, data_dir).where(F.col("month") == F.lit("2019-01-01").cast("date"))
+    home = flow_jobs.od_monthly_home(spark, data_dir, flow_jobs.DAYTIME_MONTHS)
     daytime = flow_jobs.od_monthly_daytime(spark, data_dir)
     return analytics.compare_sources(home, daytime)
 
@@ -167,6 +167,6 @@ def heavy_origins_approx(spark: SparkSession, data_dir: str, threshold: float =
     per_origin = flows_df.groupBy("month", "origin_cbg").agg(F.sum("visitor_count").alias("v"))
     totals = flows_df.groupBy("month").agg(F.sum("visitor_count").alias("t"))
     share = per_origin.join(F.broadcast(totals), "month").select(
-        "month", "origin_cbg", (F.col("v") / F.col("t")).alias("share_est")
+        "month", "origin_cbg", F.try_divide("v", "t").alias("share_est")
     )
     return share.where(F.col("share_est") >= threshold)

@@ -57,18 +57,21 @@ def build_monthly_home(
     Only the months run are replaced; rerunning a month rewrites it with the
     same rows.  Returns the table as read back.
     """
-    out = flows.od_monthly(tables.foot_patterns(spark, data_dir), tuple(months), origin_column)
-    sinks.write_by_month(out.select(*flow_jobs.FLOW_COLUMNS), out_path)
+    months = tuple(months)
+    out = flows.od_monthly(tables.foot_patterns(spark, data_dir), months, origin_column)
+    sinks.write_by_month(out.select(*flow_jobs.FLOW_COLUMNS), out_path, months=months)
     return sinks.read_by_month(spark, out_path).select(*flow_jobs.FLOW_COLUMNS)
 
 
-def build_intra_msa(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def build_intra_msa(
+    spark: SparkSession, data_dir: str, out_path: str, months: tuple[str, ...] = flow_jobs.HOME_MONTHS
+) -> DataFrame:
     """Write the intra-metro home flows partitioned by month; return coverage.
 
     The county lookup is built once for all months; the coverage report
     (areas, rows and visitors per month) is computed from the written table.
     """
-    sinks.write_by_month(metro_jobs.od_intra_msa(spark, data_dir), out_path)
+    sinks.write_by_month(metro_jobs.od_intra_msa(spark, data_dir, months), out_path, months=months)
     return coverage(sinks.read_by_month(spark, out_path))
 
 

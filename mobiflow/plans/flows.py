@@ -27,9 +27,9 @@ def _patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.foot_patterns(spark, data_dir)
 
 
-def od_monthly_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_monthly_home(spark: SparkSession, data_dir: str, months: tuple[str, ...] = HOME_MONTHS) -> DataFrame:
     """Monthly home-origin flows, repeated origins summed, default taxonomy."""
-    return flows.od_monthly(_patterns(spark, data_dir), HOME_MONTHS).select(*FLOW_COLUMNS)
+    return flows.od_monthly(_patterns(spark, data_dir), months).select(*FLOW_COLUMNS)
 
 
 def od_monthly_daytime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 Each constant states what a flow job returns in set-based SQL, with the
 tables registered as views under their own names.  The tests run both and
 compare; the SQL shares no code with the Spark jobs (map validation is a
-regular expression of the strict grammar here, a parse-and-reserialise check
-in the jobs).
+regular expression here too, but a separate one).
 """
 
 # Strict visitor map: double-quoted keys, whole-number counts, no trailing
@@ -147,8 +146,7 @@ SELECT * FROM merged UNION ALL SELECT * FROM empty_groups"""
 # Last-value and summed counts per file group and origin.
 MERGED_VISITOR_MAPS = f"""WITH {usable_cte('visitor_home_cbgs')},
 tagged AS (
-  SELECT source_file, dest AS poi_cbg, category, line_no, visitor_count,
-         CASE WHEN contains(origin, 'CA') THEN origin ELSE {_padded('origin')} END AS origin
+  SELECT source_file, dest AS poi_cbg, category, line_no, visitor_count, origin
   FROM entries
 )
 SELECT source_file, poi_cbg, category, origin,

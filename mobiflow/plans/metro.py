@@ -62,9 +62,11 @@ def msa_population_change(spark: SparkSession, data_dir: str) -> DataFrame:
 INTRA_COLUMNS = ("month", "origin_cbg", "category", "poi_cbg", "visitor_count", "msa", "id")
 
 
-def od_intra_msa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home flows within one of the top areas."""
-    flows = flow_jobs.od_monthly_home(spark, data_dir)
+def od_intra_msa(
+    spark: SparkSession, data_dir: str, months: tuple[str, ...] = flow_jobs.HOME_MONTHS
+) -> DataFrame:
+    """Home flows of ``months`` within one of the top areas."""
+    flows = flow_jobs.od_monthly_home(spark, data_dir, months)
     lookup = msa_county_lookup(spark, data_dir)
     return metro.same_area_flows(flows, lookup).select(*INTRA_COLUMNS)
 

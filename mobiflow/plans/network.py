@@ -12,16 +12,12 @@ from mobiflow.plans import metro as metro_jobs
 from mobiflow.plans import supply as supply_jobs
 from mobiflow.sources import tables
 
-JANUARY = "2019-01-01"
-
-
-def _january(df: DataFrame) -> DataFrame:
-    return df.where(F.col("month") == F.lit(JANUARY).cast("date"))
+JANUARY = ("2019-01",)
 
 
 def flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of block groups in the January home-flow network."""
-    pairs = flows.pair_flows(tables.foot_patterns(spark, data_dir), ("2019-01",))
+    pairs = flows.pair_flows(tables.foot_patterns(spark, data_dir), JANUARY)
     edges = pairs.select(
         F.col("origin_cbg").alias("src"), F.col("poi_cbg").alias("dst"), F.col("visitor_count").cast("double").alias("weight")
     )
@@ -30,7 +26,7 @@ def flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected travel areas from the January intra-metro home flows."""
-    intra = _january(metro_jobs.od_intra_msa(spark, data_dir))
+    intra = metro_jobs.od_intra_msa(spark, data_dir, JANUARY)
     edges = intra.select(F.col("origin_cbg").alias("src"), F.col("poi_cbg").alias("dst")).distinct()
     out = graph.connected_components(edges)
     return out.select(F.col("node").alias("cbg"), "component", "size")
@@ -62,7 +58,7 @@ def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = tagged.select(F.col("src").alias("node"), "weight", inside.alias("inside")).union(
         tagged.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("node"), "weight", inside.alias("inside"))
     )
-    share = ends.groupBy("node").agg((F.sum("inside") / F.sum("weight")).alias("internal_share"))
+    share = ends.groupBy("node").agg(F.try_divide(F.sum("inside"), F.sum("weight")).alias("internal_share"))
     out = comm.join(share, "node", "left")
     parts = F.split(F.col("node"), r"\|")
     return out.select(

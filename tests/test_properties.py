@@ -127,3 +127,15 @@ def test_strict_parser_matches_python_reference(spark, cases):
         assert (got[i] is None) == (want is None), text
         if want is not None:
             assert [(e["key"], e["value"]) for e in got[i]] == want, text
+
+
+def test_strict_maps_of_any_length_and_spelling(spark):
+    from mobiflow.functions.visitor_maps import is_malformed, parse_visitor_map
+
+    long_map = "{" + ",".join(f'"{i:012d}":{i}' for i in range(200_000)) + "}"
+    good = {'{"CA: 1":4}': 1, '{"\\u0043A":4, "b" : 5}': 2, " {} ": 0, '{"a":1,"a":1}': 2, long_map: 200_000}
+    bad = ['{"a":1,}', "{'a':1}", '{"a":4.0}', '{"a":01}', '{"a":1} x', '{"a":1', '{"a":null}', '{"a":"1"}', long_map[:-1], ""]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string")
+    rows = df.select("t", F.size(F.map_keys(parse_visitor_map("t"))).alias("n"), is_malformed("t").alias("bad")).collect()
+    assert {r["t"]: r["n"] for r in rows if r["bad"] is False and r["t"] is not None} == good
+    assert [r["t"] for r in rows if r["bad"]] == bad
