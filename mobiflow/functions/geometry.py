@@ -99,17 +99,16 @@ def covers_point(parts: Column, px: Column, py: Column) -> Column:
     return F.exists(parts, in_part)
 
 
-def grid_cells(parts: Column, cell_size: float) -> Column:
+def grid_cells(parts: Column, cell_size: Column) -> Column:
     """Distinct grid cells ``struct<cx, cy>`` touched by the parts' boxes.
 
     A part with an empty ring has no box and touches none.
     """
-    s = F.lit(float(cell_size))
     parts = F.filter(parts, lambda p: p["minx"].isNotNull())
 
     def cells(p: Column) -> Column:
-        xs = F.sequence(F.floor(p["minx"] / s), F.floor(p["maxx"] / s))
-        ys = F.sequence(F.floor(p["miny"] / s), F.floor(p["maxy"] / s))
+        xs = F.sequence(F.floor(p["minx"] / cell_size), F.floor(p["maxx"] / cell_size))
+        ys = F.sequence(F.floor(p["miny"] / cell_size), F.floor(p["maxy"] / cell_size))
         return F.flatten(
             F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))))
         )
@@ -117,10 +116,9 @@ def grid_cells(parts: Column, cell_size: float) -> Column:
     return F.array_distinct(F.flatten(F.transform(parts, cells)))
 
 
-def point_cell(x: Column, y: Column, cell_size: float) -> tuple[Column, Column]:
+def point_cell(x: Column, y: Column, cell_size: Column) -> tuple[Column, Column]:
     """The grid cell of a point."""
-    s = F.lit(float(cell_size))
-    return F.floor(x / s), F.floor(y / s)
+    return F.floor(x / cell_size), F.floor(y / cell_size)
 
 
 def _ring_stats(ring: Column) -> Column:

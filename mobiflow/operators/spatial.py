@@ -4,16 +4,18 @@ Spark has no spatial predicate, so the join is composed:
 
 1. each block group is prepared once: per part a bounding box and edge
    arrays (``functions.geometry.prepared_parts``);
-2. it is exploded to the distinct grid cells its parts' boxes touch;
-3. each point gets exactly one cell and is equi-joined on the cell, so a
-   (point, block group) pair meets at most once and needs no de-duplication;
+2. it is exploded to the distinct grid cells its parts' boxes touch, in the
+   grid whose cells are just larger than its largest part;
+3. each point gets its cell in every grid in use and is equi-joined on it.  A
+   block group lies in one grid, so a pair meets at most once and needs no
+   de-duplication;
 4. the exact boundary-inclusive test runs on the joined pairs.
 
-The equi-join is an ordinary shuffle (or broadcast) join that adaptive
-execution can re-plan: a dense cell holding many points is split by the
-skew-join rule, and a small polygon side is broadcast once its real size is
-known.  The cell size is a parameter; it should be near the typical block
-group size of the data.
+City blocks thus meet points in small cells and rural ones in large cells, and
+a point is tested against a few neighbours however dense the city is.  The
+equi-join is an ordinary shuffle (or broadcast) join that adaptive execution
+can re-plan: a cell holding many points is split by the skew-join rule, and a
+small polygon side is broadcast once its real size is known.
 """
 
 from __future__ import annotations
@@ -23,22 +25,30 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.geometry import covers_point, grid_cells, point_cell, prepared_parts
 
-DEFAULT_CELL_SIZE = 0.25
+# Cell sizes of the grids in degrees, from about 30 m to a large state.
+CELL_SIZES = tuple(4.0**n for n in range(-6, 3))
 
 
 def polygon_cells(
     shapes: DataFrame,
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
     geoid_col: str = "geoid",
     geometry_col: str = "geometry",
 ) -> DataFrame:
-    """One row per block group and grid cell: ``GEOID, cx, cy, parts``."""
+    """One row per block group and grid cell: ``GEOID, cell_size, cx, cy, parts``.
+
+    Each block group takes the grid that suits its extent, or ``cell_size``.
+    """
     prepared = shapes.where(F.col(geometry_col).isNotNull()).select(
         F.col(geoid_col).alias("GEOID"), prepared_parts(F.col(geometry_col)).alias("parts")
     )
-    return prepared.select(
-        "GEOID", "parts", F.explode(grid_cells(F.col("parts"), cell_size)).alias("cell")
-    ).select("GEOID", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"), "parts")
+    extents = F.transform("parts", lambda p: F.greatest(p["maxx"] - p["minx"], p["maxy"] - p["miny"]))
+    fitting = [F.when(F.array_max(extents) <= size, F.lit(size)) for size in CELL_SIZES]
+    size = F.lit(float(cell_size)) if cell_size else F.coalesce(*fitting, F.lit(CELL_SIZES[-1]))
+    sized = prepared.withColumn("cell_size", size)
+    return sized.select(
+        "GEOID", "cell_size", "parts", F.explode(grid_cells(F.col("parts"), F.col("cell_size"))).alias("cell")
+    ).select("GEOID", "cell_size", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"), "parts")
 
 
 def points_in_polygons(
@@ -46,16 +56,23 @@ def points_in_polygons(
     shapes: DataFrame,
     x_col: str = "x",
     y_col: str = "y",
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
 ) -> DataFrame:
     """Inner spatial join: every point column plus the ``GEOID`` covering it.
 
     A point on an edge shared by several block groups matches each of them;
-    points with a null coordinate or outside every block group vanish.
+    points with a null coordinate or outside every block group vanish.  The
+    grids in use, at most ``len(CELL_SIZES)`` numbers, are looked up first.
     """
     px, py = F.col(x_col), F.col(y_col)
-    cx, cy = point_cell(px, py, cell_size)
-    located = points.where(px.isNotNull() & py.isNotNull()).withColumn("cx", cx).withColumn("cy", cy)
     cells = polygon_cells(shapes, cell_size)
-    pairs = located.join(cells, ["cx", "cy"], "inner").where(covers_point(F.col("parts"), px, py))
-    return pairs.drop("cx", "cy", "parts")
+    sizes = [cell_size] if cell_size else [row[0] for row in cells.select("cell_size").distinct().collect()]
+    cx, cy = point_cell(px, py, F.col("cell_size"))
+    located = (
+        points.where(px.isNotNull() & py.isNotNull())
+        .withColumn("cell_size", F.explode(F.array(*map(F.lit, sizes)).cast("array<double>")))
+        .withColumn("cx", cx)
+        .withColumn("cy", cy)
+    )
+    pairs = located.join(cells, ["cell_size", "cx", "cy"], "inner").where(covers_point(F.col("parts"), px, py))
+    return pairs.drop("cell_size", "cx", "cy", "parts")

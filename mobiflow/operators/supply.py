@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.taxonomy import CATEGORIES, DEFAULT_TAXONOMY, category_of
-from mobiflow.operators.spatial import DEFAULT_CELL_SIZE, points_in_polygons
+from mobiflow.operators.spatial import points_in_polygons
 
 
 def categorized_places(places: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
@@ -25,7 +25,7 @@ def located_places(
     places: DataFrame,
     shapes: DataFrame,
     taxonomy: dict = DEFAULT_TAXONOMY,
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
 ) -> DataFrame:
     """Categorized listings joined to every block group covering them."""
     return points_in_polygons(categorized_places(places, taxonomy), shapes, "x", "y", cell_size)
