@@ -124,13 +124,15 @@ def read_pattern_csv(
 
     Headers may use any case.  Map cells hold quoted JSON with doubled
     quotes, so the escape character is the quote itself.  The file name is
-    attached from the scan metadata.
+    attached from the scan metadata.  Files whose columns differ in order from
+    the first one's stop the read with an error; read those on their own.
     """
     raw = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("pathGlobFilter", name_filter)
         .csv(path)
     )
@@ -144,12 +146,14 @@ def read_places_csv(spark: SparkSession, path: str | list[str], name_filter: str
 
     The industry code stays text (leading zeros and ``.0`` forms unchanged),
     coordinates become doubles (unparsable values become null) and rows with
-    missing values are kept.
+    missing values are kept.  Files must agree on the order of columns, or the
+    read stops with an error.
     """
     raw = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("pathGlobFilter", name_filter)
         .csv(path)
     )

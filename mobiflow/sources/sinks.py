@@ -8,13 +8,23 @@ of their source file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_by_month(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a month-partitioned table, replacing only the months present."""
+def write_by_month(df: DataFrame, path: str, fmt: str = "parquet", months: Iterable[str] = ()) -> None:
+    """Write a month-partitioned table, replacing only the months present.
+
+    ``months`` (``YYYY-MM``) names the months that were run: those without rows
+    end up empty instead of keeping the rows of an earlier run.
+    """
+    months = tuple(months)
+    rows = Observation()
+    if months:
+        df = df.observe(rows, *[F.count_if(F.col("month") == F.lit(f"{m}-01").cast("date")).alias(m) for m in months])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -22,6 +32,8 @@ def write_by_month(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         .format(fmt)
         .save(path)
     )
+    for month in [m for m in months if not rows.get[m]]:
+        df.drop("month").limit(0).write.mode("overwrite").format(fmt).save(f"{path}/month={month}-01")
 
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +59,7 @@ def write_single_csv(df: DataFrame, path: str, order: list[str] | None = None) -
     The final merge to one file runs in one task by definition; callers use
     it for outputs bounded by geography, such as one row per block group.
     """
-    out = df.coalesce(1)
+    out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
     out.write.mode("overwrite").option("header", "true").option("quoteAll", "true").csv(path)

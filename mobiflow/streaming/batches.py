@@ -22,9 +22,15 @@ def batch_folder(state_path: str, batch_id: int) -> str:
     return f"{state_path.rstrip('/')}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, state_path: str, batch_id: int) -> None:
-    """Write one batch's contribution; a replay of the batch overwrites it."""
-    df.write.mode("overwrite").parquet(batch_folder(state_path, batch_id))
+def write_batch(df: DataFrame, state_path: str, batch_id: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write one batch's contribution and return it as read back.
+
+    A replay of the batch overwrites it.  Columns in ``by`` become folders, so
+    later reads can skip what they do not need.
+    """
+    folder = batch_folder(state_path, batch_id)
+    df.write.mode("overwrite").partitionBy(*by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_batches(
@@ -44,25 +50,17 @@ def read_batches(
     return df.drop("batch")
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream over a folder, optionally one glob of file names."""
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of one landed table as they arrive in ``data_dir``.
 
-    Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` belong to
-    the table; each new file is picked up once.
+    Files or folders named ``<name>.parquet`` or ``<name>-<anything>.parquet``
+    belong to the table; each new file is picked up once.
     """
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir).schema
-    return file_stream(spark, data_dir, schema, glob=f"{name}*.parquet", max_files=max_files)
+    paths = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(paths).schema).option("basePath", data_dir)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(paths)
 
 
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:

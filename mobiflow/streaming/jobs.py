@@ -122,8 +122,7 @@ def _new_files(batch: DataFrame, spark: SparkSession, state: str, batch_id: int)
     """Files of this batch never taken by an earlier batch (replays included)."""
     taken = ledger(spark, state, before=batch_id).select("file_name")
     fresh = _first_deliveries(batch).join(taken, "file_name", "left_anti")
-    write_batch(fresh, f"{state}/ledger", batch_id)
-    return fresh
+    return write_batch(fresh, f"{state}/ledger", batch_id)
 
 
 def refresh_monthly_home(
@@ -156,7 +155,7 @@ def refresh_monthly_home(
             return
         taken = ledger(spark, state).select(F.col("file_name").alias("source_file"))
         visible = patterns.join(taken, "source_file", "left_semi")
-        sinks.write_by_month(flows.od_monthly(visible, touched).select(*FLOW_COLUMNS), table)
+        sinks.write_by_month(flows.od_monthly(visible, touched).select(*FLOW_COLUMNS), table, months=touched)
 
     run_available(table_stream(spark, data_dir, "landed_files", max_files), on_batch, f"{state}/checkpoint")
     try:
@@ -216,7 +215,7 @@ def stream_monthly_home(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy(*FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"))
-        write_batch(part, f"{state}/parts", batch_id)
+        part = write_batch(part, f"{state}/parts", batch_id, by=("month",))
         touched = [r["month"] for r in part.select("month").distinct().collect()]
         if not touched:
             return

@@ -89,3 +89,25 @@ def test_landing_numbers_lines_per_file(spark, scratch_dir):
     ]
     (r,) = flows.od_monthly(landed, None).collect()
     assert (r["origin_cbg"], r["visitor_count"]) == ("010730002001", 2 * (4 + 5 + 6))
+
+
+def test_csv_files_with_other_column_orders_are_refused(spark, scratch_dir):
+    import pytest
+
+    from mobiflow.sources.patterns import read_pattern_csv
+
+    for name, head in (("Foot_1_2019-01-01.csv", "naics_code,poi_cbg"), ("Foot_2_2019-01-01.csv", "poi_cbg,naics_code")):
+        with open(f"{scratch_dir}/{name}", "w") as file:
+            file.write(f"{head}\n1,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_pattern_csv(spark, scratch_dir).collect()
+
+
+def test_a_rerun_month_without_rows_ends_up_empty(spark, scratch_dir):
+    from mobiflow.sources.sinks import read_by_month, write_by_month
+
+    rows = spark.sql("SELECT date(m) AS month, 1 AS v FROM VALUES ('2019-01-01'), ('2019-02-01'), ('2019-03-01') AS t(m)")
+    months = ("2019-01", "2019-02")
+    write_by_month(rows, scratch_dir + "/t")
+    write_by_month(rows.where("month = '2019-01-01'"), scratch_dir + "/t", months=months)
+    assert sorted(str(r["month"]) for r in read_by_month(spark, scratch_dir + "/t").collect()) == ["2019-01-01", "2019-03-01"]

@@ -110,3 +110,12 @@ def test_deliveries_stream_any_cut(spark, small_dir, scratch_dir):
     _stage(small_dir, data, "landed_files", _split(landed, 3))
     out = jobs.stream_deliveries_by_month(spark, data, f"{scratch_dir}/state", max_files=1)
     assert_same(out, streams_sql.DELIVERIES_BY_MONTH, small_dir)
+
+
+def test_tables_stored_as_folders(spark, small_dir, scratch_dir):
+    data = f"{scratch_dir}/data"
+    spark.read.parquet(f"{small_dir}/landed_files.parquet").repartition(3).write.parquet(f"{data}/landed_files.parquet")
+    patterns = spark.read.parquet(f"{small_dir}/foot_patterns.parquet")
+    patterns.repartition("source_file").write.partitionBy("source_file").parquet(f"{data}/foot_patterns.parquet")
+    assert_same(jobs.ingest_new(spark, data, f"{scratch_dir}/ingest"), streams_sql.INGEST_LEDGER, small_dir)
+    assert_same(jobs.stream_monthly_home(spark, data, f"{scratch_dir}/monthly"), flows_sql.MONTHLY_HOME_FLOWS, small_dir)
