@@ -39,7 +39,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling-mass spreading.
@@ -49,14 +48,19 @@ def pagerank(
     uniform) the scores are the normalised solution of
     ``y = (1 - d) / N + d P^T y`` with dangling rows of ``P`` left empty, so
     the iteration needs no per-step scalar from the driver: several steps are
-    chained per job, then checkpointed and tested for convergence.
+    chained per job, then checkpointed and tested for convergence.  Each step
+    shrinks the error by ``damping``, which must be below 1, so the iteration
+    always ends.  An edge without weight passes nothing on.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = (
         edges.groupBy("src", "dst")
         .agg(F.sum("weight").alias("weight"))
         .join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .select("src", "dst", F.try_divide("weight", "out_w").alias("p"))
+        .where("p > 0")
         .checkpoint()
     )
     nodes = _nodes(edges).checkpoint()
@@ -66,8 +70,7 @@ def pagerank(
     side = _vertex_side(n)
     teleport = (1.0 - damping) / n
     y = nodes.select("node", F.lit(1.0 / n).alias("y")).checkpoint()
-    done = 0
-    while done < max_iter:
+    while True:
         prev = y
         for _ in range(check_every):
             small = side(y.select(F.col("node").alias("src"), F.col("y").alias("r")))
@@ -81,7 +84,6 @@ def pagerank(
                 .agg(F.sum("c").alias("y"))
             )
         y = y.checkpoint()
-        done += check_every
         delta = (
             y.join(prev.withColumnRenamed("y", "old"), "node")
             .agg(F.sum(F.abs(F.col("y") - F.col("old"))))
@@ -137,7 +139,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 40) -> DataFrame:
+def _modularity(pairs: DataFrame, labels: DataFrame, side) -> float:
+    """Share of edge weight inside communities above what chance would give."""
+    src = side(labels.select(F.col("node").alias("src"), F.col("label").alias("l_src")))
+    dst = side(labels.select(F.col("node").alias("dst"), F.col("label").alias("l_dst")))
+    per = pairs.join(src, "src").join(dst, "dst").groupBy("l_src").agg(
+        F.sum("w").alias("all"), F.sum(F.when(F.col("l_src") == F.col("l_dst"), F.col("w")).otherwise(0.0)).alias("inside")
+    )
+    total, inside, squares = per.agg(F.sum("all"), F.sum("inside"), F.sum(F.col("all") * F.col("all"))).first()
+    return inside / total - squares / total**2 if total else 0.0
+
+
+def label_propagation(edges: DataFrame, patience: int = 6, min_gain: float = 1e-4) -> DataFrame:
     """Weighted label propagation communities on an undirected graph.
 
     Each round a node may adopt the label carrying the largest total edge
@@ -145,8 +158,9 @@ def label_propagation(edges: DataFrame, max_iter: int = 40) -> DataFrame:
     ties go to the smaller label.  Only half of the nodes, chosen by a hash
     parity that alternates between rounds, may change in a round, which
     stops the two-colour oscillation of fully synchronous updates.  Rounds
-    stop after two consecutive rounds without change or after ``max_iter``.
-    Returns ``node, community, size``.
+    stop after two consecutive rounds without change, or when ``patience``
+    rounds have not raised the best modularity by ``min_gain``; the labels of
+    the best round are returned as ``node, community, size``.
     """
     undirected = (
         edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
@@ -164,8 +178,9 @@ def label_propagation(edges: DataFrame, max_iter: int = 40) -> DataFrame:
     )
     labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
     side = _vertex_side(labels.count())
-    quiet = 0
-    for step in range(max_iter):
+    best, best_labels = _modularity(pairs, labels, side), labels
+    step = quiet = stale = 0
+    while quiet < 2 and stale < patience:
         small = side(labels.select(F.col("node").alias("src"), F.col("label").alias("l")))
         votes = pairs.join(small, "src").groupBy("dst", "l").agg(F.sum("w").alias("votes"))
         winner = votes.groupBy(F.col("dst").alias("node")).agg(
@@ -183,8 +198,13 @@ def label_propagation(edges: DataFrame, max_iter: int = 40) -> DataFrame:
         )
         changed = nxt.where(F.col("label") != F.col("old")).count()
         labels = nxt.select("node", "label")
+        step += 1
         quiet = quiet + 1 if changed == 0 else 0
-        if quiet >= 2:
-            break
+        if changed:
+            reached = _modularity(pairs, labels, side)
+            stale = 0 if reached >= best + min_gain else stale + 1
+            if stale == 0:
+                best, best_labels = reached, labels
+    labels = best_labels
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")

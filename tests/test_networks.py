@@ -169,3 +169,10 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("(id * 77) % 201 as src", "((id + 1) * 77) % 201 as dst")
     rows = graph.connected_components(chain).collect()
     assert {(row.component, row["size"]) for row in rows} == {(0, 201)}
+
+
+def test_edges_without_weight_pass_nothing_on(spark):
+    edges = spark.createDataFrame([("a", "b", 0.0), ("b", "a", 2.0)], "src string, dst string, weight double")
+    scores = {r["node"]: r["score"] for r in graph.pagerank(edges).collect()}
+    assert scores["a"] > scores["b"] and abs(sum(scores.values()) - 1) < 1e-9
+    assert graph.label_propagation(edges.where("weight = 0")).count() == 2
