@@ -202,9 +202,9 @@ EARTH_RADIUS_KM = 6371.0088
 
 
 def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Haversine distance in kilometres on a sphere of mean Earth radius."""
+    """Haversine distance in kilometres on a sphere of mean Earth radius; null if a coordinate is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))

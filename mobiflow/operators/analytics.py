@@ -9,6 +9,8 @@ more than ``k`` rows from any task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,6 +223,80 @@ def visits_per_place(inflow: DataFrame, category_counts: DataFrame) -> DataFrame
     )
 
 
+def trade_areas(flows: DataFrame, percent: int = 70) -> DataFrame:
+    """Per month, destination and category: the top origins that reach ``percent`` of its visitors.
+
+    Origins rank by visitors, ties by code.  An origin belongs to the trade area
+    while those before it are short of the share, compared in whole numbers.  A
+    destination has at most as many origins as there are block groups, and its
+    window spills to disk.
+    """
+    group = Window.partitionBy("month", "poi_cbg", "category")
+    ranking = group.orderBy(F.col("visitor_count").desc(), "origin_cbg")
+    so_far = ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = flows.where(F.col("visitor_count") > 0).select(
+        "month",
+        "poi_cbg",
+        "category",
+        F.row_number().over(ranking).alias("rank"),
+        "origin_cbg",
+        F.col("visitor_count").alias("visitors"),
+        F.sum("visitor_count").over(so_far).alias("_running"),
+        F.sum("visitor_count").over(group).alias("_total"),
+    )
+    before = F.col("_running") - F.col("visitors")
+    return ranked.where(before * 100 < F.col("_total") * percent).select(
+        "month",
+        "poi_cbg",
+        "category",
+        "rank",
+        "origin_cbg",
+        "visitors",
+        (F.col("visitors") / F.col("_total")).alias("share"),
+        (F.col("_running") / F.col("_total")).alias("running_share"),
+    )
+
+
+def same_place_growth(visits: DataFrame, months: Iterable[str]) -> DataFrame:
+    """Visits at places present in a month and the one before, per county and category.
+
+    ``visits`` has ``month, placekey, category, county, visits``.  Each row counts
+    as current in its month and as previous in the next, so one aggregation lines
+    up the two months of a place.
+    """
+    later = [F.lit(f"{m}-01").cast("date") for m in sorted(months)[1:]]
+    place = ["placekey", "category", "county"]
+    current = visits.select("month", *place, F.col("visits").alias("current"), F.lit(None).cast("bigint").alias("previous"))
+    shifted = visits.select(
+        F.add_months("month", 1).alias("month"), *place, F.lit(None).cast("bigint").alias("current"), F.col("visits").alias("previous")
+    )
+    places = (
+        current.union(shifted)
+        .where(F.col("month").isin(*later))
+        .groupBy("month", *place)
+        .agg(F.sum("previous").alias("before"), F.sum("current").alias("now"))
+    )
+    matched = F.col("before").isNotNull() & F.col("now").isNotNull()
+    out = places.groupBy("month", "county", "category").agg(
+        F.count_if(matched).alias("places"),
+        F.sum(F.when(matched, F.col("before"))).alias("previous"),
+        F.sum(F.when(matched, F.col("now"))).alias("current"),
+        F.coalesce(F.sum("before"), F.lit(0)).alias("all_previous"),
+        F.coalesce(F.sum("now"), F.lit(0)).alias("all_current"),
+    )
+    return out.where("places > 0").select(
+        "month",
+        "county",
+        "category",
+        "places",
+        "previous",
+        "current",
+        F.try_divide("current", "previous").alias("growth"),
+        "all_previous",
+        "all_current",
+    )
+
+
 # Lower edges, in kilometres, of the distance bands of the decay curve.
 DISTANCE_BANDS_KM = (0.0, 1.0, 2.0, 5.0, 10.0, 25.0, 50.0, 100.0)
 
