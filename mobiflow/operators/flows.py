@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflow.functions.geoids import flow_id, is_canadian, normalize_cbg, origin_as_given, pad_origin
@@ -185,26 +185,15 @@ def unaggregated_entries(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY)
     are all empty keeps one row with a null origin and count, as the
     notebook form of the per-file step did.
     """
-    rows = usable_rows(patterns, HOME, taxonomy)
+    group = ["source_file", "poi_cbg", "category"]
     entries = (
-        explode_visits(rows)
-        .withColumn("origin_cbg", origin_as_given("origin"))
-        .groupBy("source_file", "poi_cbg", "category", "origin_cbg")
+        usable_rows(patterns, HOME, taxonomy)
+        .select(*group, F.explode_outer("visits").alias("origin", "visitor_count"))
+        .groupBy(*group, origin_as_given("origin").alias("origin_cbg"))
         .agg(F.sum("visitor_count").alias("visitor_count"))
     )
-    empty_groups = (
-        rows.groupBy("source_file", "poi_cbg", "category")
-        .agg(F.max(F.size("visits")).alias("largest"))
-        .where(F.col("largest") == 0)
-        .select(
-            "source_file",
-            "poi_cbg",
-            "category",
-            F.lit(None).cast("string").alias("origin_cbg"),
-            F.lit(None).cast("bigint").alias("visitor_count"),
-        )
-    )
-    return entries.unionByName(empty_groups)
+    named = F.count("origin_cbg").over(Window.partitionBy(*group))
+    return entries.withColumn("_named", named).where("origin_cbg is not null or _named = 0").drop("_named")
 
 
 def merged_maps(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
@@ -251,10 +240,10 @@ def joined_map_text(scanned: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> Da
     return grouped.select("source_file", "poi_cbg", "category", text.alias("text"), "n_rows")
 
 
-def quarantine_reasons(scanned: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
-    """Rows the home-flow job sets aside, with the first reason that applies."""
+def _reason(taxonomy: dict) -> Column:
+    """First reason why the home-flow job sets a row aside, or null."""
     bare = F.regexp_replace(F.col("poi_cbg"), r"\.0\z", "")
-    reason = (
+    return (
         F.when(
             F.col("naics_code").isNull() | F.col("poi_cbg").isNull() | F.col(HOME).isNull(),
             F.lit("missing_field"),
@@ -263,12 +252,33 @@ def quarantine_reasons(scanned: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) ->
         .when(~bare.rlike(r"\A[0-9]{11,12}\z"), F.lit("bad_destination"))
         .when(is_malformed(HOME), F.lit("malformed_map"))
     )
+
+
+def quarantine_reasons(scanned: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
+    """Rows the home-flow job sets aside, with the first reason that applies."""
     return (
-        scanned.select("source_file", "line_no", "month", reason.alias("reason"))
+        scanned.select("source_file", "line_no", "month", _reason(taxonomy).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def row_accounts(scanned: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
+    """Per row: its month, whether it is set aside, and else its map's domestic and Canadian visitors."""
+
+    def visitors(chosen):
+        counts = F.filter(F.map_entries("visits"), lambda e: chosen(e["key"]))
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, e: total + e["value"])
+
+    rows = scanned.select("month", _reason(taxonomy).isNotNull().alias("set_aside"), HOME)
+    rows = rows.withColumn("visits", F.when(~F.col("set_aside"), read_visitor_map(HOME)))
+    return rows.select(
+        "month",
+        "set_aside",
+        visitors(lambda origin: ~is_canadian(origin)).alias("domestic"),
+        visitors(is_canadian).alias("canadian"),
+    )
+
+
 def map_rejects(scanned: DataFrame) -> DataFrame:
     """One row per row and visitor-map column whose non-null text is malformed."""
     per_column = F.array(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,13 @@ def located_places(
     return points_in_polygons(categorized_places(places, taxonomy), shapes, "x", "y", cell_size)
 
 
-def wide_counts(located: DataFrame, keys: list[str]) -> DataFrame:
+def wide_counts(located: DataFrame, keys: list[str], categories: Iterable[str] = CATEGORIES) -> DataFrame:
     """One row per key with a count column per category (0 when none).
 
-    A single aggregation with one conditional count per category: the five
-    columns always exist, whatever the data holds.
+    A single aggregation with one conditional count per category: the columns
+    always exist, whatever the data holds.
     """
-    counts = [F.count_if(F.col("category") == c).alias(c) for c in CATEGORIES]
+    counts = [F.count_if(F.col("category") == c).alias(c) for c in categories]
     return located.groupBy(*keys).agg(*counts)
 
 

@@ -10,6 +10,7 @@ from mobiflow.operators import analytics, flows
 from mobiflow.plans import flows as flow_jobs
 from mobiflow.plans import supply as supply_jobs
 from mobiflow.sources import tables
+from mobiflow.sources.patterns import scan_patterns
 
 
 def _home(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,51 +100,37 @@ def visits_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: rows scanned and quarantined, map totals against flow totals."""
+    """Per month: rows scanned and quarantined, map totals against flow totals.
+
+    Rows, quarantine and map totals come from one pass over the rows; the flow
+    totals come from the flow job itself, since the report is there to check it.
+    """
     months = flow_jobs.HOME_MONTHS
-    patterns = tables.foot_patterns(spark, data_dir)
-    scanned = flow_jobs.patterns_scan(spark, data_dir)
-    lo, hi = F.lit(f"{months[0]}-01").cast("date"), F.lit(f"{months[-1]}-01").cast("date")
-    scanned = scanned.where(F.col("month").between(lo, hi))
-    bad = flows.quarantine_reasons(scanned)
-    row_counts = scanned.groupBy("month").agg(F.count("*").alias("rows"))
-    quarantined = bad.groupBy("month").agg(F.count("*").alias("quarantined"))
-    entries = flows.explode_visits(flows.usable_rows(patterns, months=months))
-    ca = is_canadian("origin")
-    entry_totals = entries.groupBy("month").agg(
-        F.coalesce(F.sum(F.when(~ca, F.col("visitor_count"))), F.lit(0)).cast("bigint").alias("entries_total"),
-        F.coalesce(F.sum(F.when(ca, F.col("visitor_count"))), F.lit(0)).cast("bigint").alias("canadian_total"),
+    scanned = scan_patterns(tables.foot_patterns(spark, data_dir), months)
+    accounts = flows.row_accounts(scanned).groupBy("month").agg(
+        F.count("*").alias("rows"),
+        F.count_if("set_aside").alias("quarantined"),
+        F.coalesce(F.sum("domestic"), F.lit(0)).alias("entries_total"),
+        F.coalesce(F.sum("canadian"), F.lit(0)).alias("canadian_total"),
     )
     flow_totals = _home(spark, data_dir).groupBy("month").agg(F.sum("visitor_count").alias("flows_total"))
-    out = (
-        row_counts.join(quarantined, "month", "left")
-        .join(entry_totals, "month", "left")
-        .join(flow_totals, "month", "left")
-    )
-    return out.select(
-        "month",
-        "rows",
-        F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
-        F.coalesce("entries_total", F.lit(0)).cast("bigint").alias("entries_total"),
-        F.coalesce("canadian_total", F.lit(0)).cast("bigint").alias("canadian_total"),
-        F.coalesce("flows_total", F.lit(0)).cast("bigint").alias("flows_total"),
-    )
+    return accounts.join(flow_totals, "month", "left").fillna(0, ["flows_total"])
 
 
-def distinct_origins_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_origins_approx(spark: SparkSession, data_dir: str, log2_size: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct home origins per destination and month.
 
     Works straight from the parsed map entries: duplicate lines and repeated
     origins cannot change a distinct count, so the job skips both the
-    de-duplication shuffle and the flow aggregation and shuffles only
-    fixed-size sketches.
+    de-duplication shuffle and the flow aggregation and shuffles only sketches.
+    A sketch lists the values of a small group and grows up to ``2**log2_size``
+    slots, with an error of about 1 %.
     """
     patterns = tables.foot_patterns(spark, data_dir)
     rows = flows.usable_rows(patterns, months=flow_jobs.HOME_MONTHS, dedupe=False)
     entries = flows.explode_visits(rows).where(~is_canadian("origin"))
-    return entries.groupBy("month", "poi_cbg").agg(
-        F.approx_count_distinct(pad_origin("origin"), rsd).alias("origins_est")
-    )
+    sketch = F.hll_sketch_agg(pad_origin("origin"), log2_size)
+    return entries.groupBy("month", "poi_cbg").agg(F.hll_sketch_estimate(sketch).alias("origins_est"))
 
 
 def visitor_count_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -82,6 +82,62 @@ def write_quarantine(spark: SparkSession, data_dir: str, out_path: str) -> DataF
     return sinks.read_by_month(spark, out_path)
 
 
+def home_flow_table(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, months: Iterable[str] = flow_jobs.HOME_MONTHS
+) -> DataFrame:
+    """Write the monthly home flows and, beside them, the rows set aside; return the flows.
+
+    The folder gets a month-partitioned table ``flows`` and one ``quarantine``.
+    """
+    path = out_path or scratch_path(spark, "home-flows")
+    write_quarantine(spark, data_dir, f"{path}/quarantine")
+    return build_monthly_home(spark, data_dir, f"{path}/flows", months)
+
+
+def daytime_flow_table(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, months: Iterable[str] = flow_jobs.DAYTIME_MONTHS
+) -> DataFrame:
+    """Write the monthly daytime flows as a month-partitioned table and read it back."""
+    path = out_path or scratch_path(spark, "daytime-flows")
+    return build_monthly_home(spark, data_dir, path, months, flows.DAYTIME)
+
+
+def intra_metro_table(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, months: tuple[str, ...] = flow_jobs.HOME_MONTHS
+) -> DataFrame:
+    """Write the flows within large metros and their coverage report; return the flows.
+
+    The folder gets a month-partitioned table ``flows`` and a small ``coverage``.
+    """
+    path = out_path or scratch_path(spark, "intra-metro-flows")
+    report = build_intra_msa(spark, data_dir, f"{path}/flows", months)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{path}/coverage")
+    return sinks.read_by_month(spark, f"{path}/flows").select(*metro_jobs.INTRA_COLUMNS)
+
+
+def _file_products(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as one output per delivered file and read them all back."""
+    sinks.write_per_file(rows.withColumn("out_name", output_name("source_file")), path, fmt="parquet")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def home_flow_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the partial home flows of each delivered file and read them back."""
+    return _file_products(spark, flow_jobs.od_shard_home(spark, data_dir), out_path or scratch_path(spark, "home-files"))
+
+
+def daytime_flow_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the partial daytime flows of each delivered file and read them back."""
+    path = out_path or scratch_path(spark, "daytime-files")
+    return _file_products(spark, flow_jobs.od_shard_daytime(spark, data_dir), path)
+
+
+def place_count_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the block group counts of each places file and read them back."""
+    path = out_path or scratch_path(spark, "place-files")
+    return _file_products(spark, supply_jobs.poi_counts_by_shard(spark, data_dir), path)
+
+
 def od_monthly_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Monthly home flows as one headed CSV per month, in the legacy column order."""
     path = out_path or scratch_path(spark, "monthly-export")
@@ -127,12 +183,15 @@ def monthly_from_shard_files(
 def od_monthly_from_shards(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Monthly home flows through the per-file partial files."""
     path = out_path or scratch_path(spark, "shard-flows")
-    write_shard_files(spark, data_dir, path)
-    return monthly_from_shard_files(spark, path)
+    write_shard_files(spark, data_dir, f"{path}/files")
+    merged = monthly_from_shard_files(spark, f"{path}/files")
+    sinks.write_by_month(merged, f"{path}/months", months=flow_jobs.HOME_MONTHS)
+    return sinks.read_by_month(spark, f"{path}/months").select(*flow_jobs.FLOW_COLUMNS)
 
 
-def write_poi_totals(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def write_poi_totals(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write block group totals as one headed CSV and read them back."""
+    out_path = out_path or scratch_path(spark, "place-totals")
     totals = supply_jobs.poi_totals(spark, data_dir)
     sinks.write_single_csv(totals, out_path, ["GEOID"])
     schema = StructType([StructField("GEOID", StringType())] + [StructField(c, LongType()) for c in CATEGORIES])

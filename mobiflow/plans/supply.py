@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.geometry import area_centroid, geometry_problem
 from mobiflow.functions.geoids import county_of
-from mobiflow.functions.taxonomy import CATEGORIES, DEFAULT_TAXONOMY, LEGACY_TAXONOMY
+from mobiflow.functions.taxonomy import CATEGORIES, DEFAULT_TAXONOMY, LEGACY_TAXONOMY, categories_of
 from mobiflow.operators import supply
 from mobiflow.operators.joins import sized_broadcast
 from mobiflow.operators.spatial import points_in_polygons
@@ -55,15 +55,17 @@ def poi_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.long_counts(_located(spark, data_dir))
 
 
-def poi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings of each category in each block group, all places files."""
-    return supply.wide_counts(_located(spark, data_dir), ["GEOID"]).select(*WIDE_COLUMNS)
+def poi_totals(spark: SparkSession, data_dir: str, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
+    """Listings of each category in each block group, all places files.
+
+    There is one column for each category of ``taxonomy``.
+    """
+    return supply.wide_counts(_located(spark, data_dir, taxonomy), ["GEOID"], categories_of(taxonomy))
 
 
 def poi_totals_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block group counts under the legacy taxonomy (prefix 449 lost)."""
-    located = _located(spark, data_dir, LEGACY_TAXONOMY)
-    return supply.wide_counts(located, ["GEOID"]).select(*WIDE_COLUMNS)
+    return poi_totals(spark, data_dir, LEGACY_TAXONOMY)
 
 
 def poi_counts_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:

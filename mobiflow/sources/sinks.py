@@ -44,10 +44,10 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
 def write_per_file(df: DataFrame, path: str, name_col: str = "out_name", fmt: str = "csv") -> None:
     """One output folder per source file, named by ``name_col``.
 
-    Rows are clustered by the name first so each file's rows are written by
-    one task into one part file; files are many, so this spreads evenly.
+    Rows are clustered by the name first, so most files' rows end up in one part
+    file; adaptive execution spreads those of a very large file over several.
     """
-    writer = df.repartition(name_col).write.mode("overwrite").partitionBy(name_col).format(fmt)
+    writer = df.hint("rebalance", name_col).write.mode("overwrite").partitionBy(name_col).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true").option("quoteAll", "true").option("escape", '"')
     writer.save(path)

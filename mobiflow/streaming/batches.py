@@ -33,6 +33,16 @@ def write_batch(df: DataFrame, state_path: str, batch_id: int, by: tuple[str, ..
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _numbered_batches(spark: SparkSession, state_path: str, schema: StructType, before: int | None) -> DataFrame:
+    """Committed contributions with the number of their ``batch``."""
+    with_batch = StructType(schema.fields + [StructField("batch", LongType())])
+    try:
+        df = spark.read.schema(with_batch).parquet(state_path)
+    except AnalysisException:
+        return spark.createDataFrame([], with_batch)
+    return df if before is None else df.where(F.col("batch") < before)
+
+
 def read_batches(
     spark: SparkSession, state_path: str, schema: StructType, before: int | None = None
 ) -> DataFrame:
@@ -40,14 +50,14 @@ def read_batches(
 
     Before the first batch the result is empty with ``schema``.
     """
-    with_batch = StructType(schema.fields + [StructField("batch", LongType())])
-    try:
-        df = spark.read.schema(with_batch).parquet(state_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df.drop("batch")
+    return _numbered_batches(spark, state_path, schema, before).drop("batch")
+
+
+def last_batch(spark: SparkSession, state_path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Rows of the newest batch that has any, optionally the newest before ``before``."""
+    batches = _numbered_batches(spark, state_path, schema, before)
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

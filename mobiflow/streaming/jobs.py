@@ -32,7 +32,7 @@ from mobiflow.plans.flows import FLOW_COLUMNS, HOME_MONTHS
 from mobiflow.session import scratch_path
 from mobiflow.sources import sinks, tables
 from mobiflow.sources.patterns import file_month, in_months
-from mobiflow.streaming.batches import read_batches, run_available, table_stream, write_batch
+from mobiflow.streaming.batches import last_batch, read_batches, run_available, table_stream, write_batch
 
 LEDGER_PART = StructType(
     [
@@ -167,8 +167,14 @@ def refresh_monthly_home(
 def refresh_poi_totals(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Keep block group totals current, adding only newly landed places files."""
+    """Keep block group totals current, adding only newly landed places files.
+
+    Each batch merges its counts into the totals before it and writes the result
+    as the next version of the totals, so a read takes one version and a replayed
+    batch changes nothing.
+    """
     state = _paths(spark, "poi-incremental", state_dir)
+    totals = f"{state}/totals"
     places = tables.poi_places(spark, data_dir)
     shapes = tables.block_group_shapes(spark, data_dir)
 
@@ -176,10 +182,11 @@ def refresh_poi_totals(
         fresh = _new_files(batch, spark, state, batch_id).select(F.col("file_name").alias("source_file"))
         added = places.join(fresh, "source_file", "left_semi")
         counts = supply.wide_counts(supply.located_places(added, shapes), ["GEOID"])
-        write_batch(counts, f"{state}/counts", batch_id)
+        merged = _sum_counts(last_batch(spark, totals, COUNT_PART, before=batch_id).unionByName(counts))
+        write_batch(merged, totals, batch_id)
 
     run_available(table_stream(spark, data_dir, "landed_files", max_files), on_batch, f"{state}/checkpoint")
-    return _sum_counts(read_batches(spark, f"{state}/counts", COUNT_PART))
+    return last_batch(spark, totals, COUNT_PART)
 
 
 def _sum_counts(parts: DataFrame) -> DataFrame:
