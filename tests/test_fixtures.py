@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from fixtures import (
     CROSSWALK_SCHEMA,
     METRO_SHAPE_SCHEMA,
@@ -361,3 +363,20 @@ def test_heavily_repeated_line_counts_once(spark, scratch_dir):
     physical = buf.getvalue().split("== Physical Plan ==")[1]
     # copies are folded by a partial aggregate before the de-duplication shuffle
     assert "partial_first" in physical
+
+
+def test_supply_totals_follow_a_callers_taxonomy(spark, small_dir):
+    from mobiflow.plans import supply
+
+    banks = supply.poi_totals(spark, small_dir, {"Bank": ("522",), "Dining": ("722",)})
+    dining = supply.poi_totals(spark, small_dir).agg(F.sum("Dining")).first()[0]
+    assert banks.columns == ["GEOID", "Bank", "Dining"]
+    found = banks.agg(F.sum("Bank"), F.sum("Dining")).first()
+    assert found[0] > 0 and found[1] == dining
+
+
+def test_distance_to_an_unknown_point_is_null(spark):
+    from mobiflow.functions.geometry import great_circle_km
+
+    row = spark.sql("select 1D as x, 2D as y, cast(null as double) as z")
+    assert row.select(great_circle_km(*[F.col(c) for c in "xyzy"])).first()[0] is None

@@ -8,8 +8,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from mobiflow.plans import analytics, exports, flows, landing, metro, streams, supply
-from mobiflow.plans import analytics_sql, flows_sql, landing_sql, metro_sql, streams_sql, supply_sql
+from mobiflow.plans import analytics, exports, flows, landing, metro, streams, studies, supply
+from mobiflow.plans import analytics_sql, flows_sql, landing_sql, metro_sql, streams_sql, studies_sql, supply_sql
 
 PAIRS = [
     (flows.od_monthly_home, flows_sql.MONTHLY_HOME_FLOWS),
@@ -79,6 +79,17 @@ PAIRS = [
     (landing.late_deliveries, landing_sql.LATE_FILES),
     (exports.od_monthly_export, flows_sql.MONTHLY_HOME_EXPORT),
     (exports.od_monthly_from_shards, flows_sql.MONTHLY_HOME_FLOWS),
+    (exports.home_flow_table, flows_sql.MONTHLY_HOME_FLOWS),
+    (exports.daytime_flow_table, flows_sql.MONTHLY_DAYTIME_FLOWS),
+    (exports.intra_metro_table, metro_sql.INTRA_MSA_HOME_FLOWS),
+    (exports.home_flow_files, flows_sql.SHARD_HOME_FLOWS),
+    (exports.daytime_flow_files, flows_sql.SHARD_DAYTIME_FLOWS),
+    (exports.place_count_files, supply_sql.BLOCK_GROUP_COUNTS_BY_FILE),
+    (exports.write_poi_totals, supply_sql.BLOCK_GROUP_TOTALS),
+    (studies.trade_areas, studies_sql.TRADE_AREAS),
+    (studies.same_place_growth, studies_sql.SAME_PLACE_GROWTH),
+    (studies.service_access, studies_sql.SERVICE_ACCESS),
+    (studies.metro_travel_table, studies_sql.METRO_TRAVEL),
     (streams.incremental_ingest, streams_sql.INGEST_LEDGER),
     (streams.od_monthly_incremental, streams_sql.LANDED_MONTHLY_HOME_FLOWS),
     (streams.poi_totals_incremental, streams_sql.LANDED_BLOCK_GROUP_TOTALS),
