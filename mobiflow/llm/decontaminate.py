@@ -157,15 +157,29 @@ class LeakIndex:
         found = [(k, [numbers[w] for w in p]) for k, item in enumerate(items) for p in passages(item.words)]
         self.owners = np.array([k for k, _ in found])
         vectors = np.array([self.space[terms].sum(axis=0) for _, terms in found])
-        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9).astype(np.float32)
-        self.vectors = np.ascontiguousarray((vectors / self.lengths[:, None]).T, np.float32)
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        self.vectors = (vectors / lengths).astype(np.float32)
+        self.item_terms = np.array([numbers[word] for item in items for word in item.words])
+        self.item_lengths = np.array([len(item.words) for item in items])
+        self.item_starts = np.cumsum(self.item_lengths) - self.item_lengths
 
-    def _near(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Windows and passages that lie close; a window is named by its start.
+    def _possible(self, terms: np.ndarray) -> np.ndarray:
+        """Passages whose word check can succeed.
 
-        The window's part along the passage must be half as long as the
-        passage, and half as long as the window.
+        Words that a document lacks anywhere cannot be in a common subsequence,
+        so this passes over nothing that the word check would accept.
         """
+        present = np.zeros(len(self.space), bool)
+        present[terms] = True
+        shared = np.add.reduceat(present[self.item_terms], self.item_starts, dtype=np.int64)
+        return np.flatnonzero((shared / self.item_lengths >= OVERLAP)[self.owners])
+
+    def _near(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Windows and passages that lie close; a window is named by its start."""
+        possible = self._possible(terms)
+        if not possible.size:
+            return
+        vectors = self.vectors[possible].T
         steps = -(-len(terms) // WINDOW_STEP)
         padded = np.full((steps + WINDOW_WORDS // WINDOW_STEP - 1) * WINDOW_STEP, len(self.space) - 1)
         padded[: len(terms)] = terms
@@ -176,12 +190,10 @@ class LeakIndex:
             count = len(parts) - span + 1
             windows = sum(parts[k : k + count] for k in range(span))
             lengths = np.linalg.norm(windows, axis=1)
-            long = np.flatnonzero(lengths >= COSINE * self.lengths.min())
-            along = windows[long] @ self.vectors
-            window, passage = np.nonzero(along >= COSINE * self.lengths)
-            near = along[window, passage] >= COSINE * lengths[long[window]]
-            starts = (first + long[window[near]]) * WINDOW_STEP
-            yield from zip(starts.tolist(), passage[near].tolist(), strict=True)
+            known = np.flatnonzero(lengths)
+            window, passage = np.nonzero(windows[known] @ vectors >= COSINE * lengths[known, None])
+            starts = (first + known[window]) * WINDOW_STEP
+            yield from zip(starts.tolist(), possible[passage].tolist(), strict=True)
 
     def leaks(self, words: list[bytes]) -> dict[int, float]:
         """Items that a document holds, each with the share of its words."""

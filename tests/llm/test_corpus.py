@@ -139,6 +139,20 @@ def test_leaks_are_found_and_others_left(spark, docs, nothing):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_reworded_items_are_found(spark):
+    # Made-up items and documents: each item's five rarest words are replaced.
+    rng = np.random.default_rng(5)
+    common = [f"c{k}" for k in range(60)]
+    items = [[f"r{k}x{n // 5}" if n % 5 == 2 else str(rng.choice(common)) for n in range(25)] for k in range(20)]
+    reworded = [" ".join(f"new{n}" if n % 5 == 2 else word for n, word in enumerate(item)) for item in items]
+    others = [" ".join(rng.choice(common, 8)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(reworded + others)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found >= {(k, k) for k in range(20)}
+    assert all(doc_id < 20 for doc_id, _ in found)
+
+
 def test_repeated_runs_are_removed(docs, nothing):
     words = {k: (text or "").encode().split() for k, text in enumerate(TEXTS)}
     runs = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
