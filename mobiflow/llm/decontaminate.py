@@ -7,7 +7,9 @@ a latent space in which passages that share their telling words lie close.
 Every document is then read in overlapping windows, which are compared with all
 passages by cosine.  What is close is checked on the words: the longest common
 subsequence with the item must cover most of it, and its answer must be there.
-Rewordings that keep the order of most words are found as well as copies.
+Rewordings that keep the order of most words are found as well as copies.  An
+excerpt of a longer item needs no answer: it is enough that a whole passage is
+there nearly word for word.
 
 A benchmark of any size is searched in blocks of items, so the vocabulary and
 the latent space that go to the executors are bounded.
@@ -39,6 +41,7 @@ POWER_STEPS = 2
 BLOCK_ITEMS = 1000
 COSINE = 0.5
 OVERLAP = 0.6
+EXCERPT_OVERLAP = 0.9
 ANSWER_WORDS = 5
 
 MARKS = b".,;:!?\"'()[]{}|*_#`<>"
@@ -154,14 +157,16 @@ class LeakIndex:
     def __init__(self, items: list[Item], numbers: dict[bytes, int], weights: np.ndarray, space: np.ndarray) -> None:
         self.items, self.numbers = items, numbers
         self.space = np.vstack([space * weights[:, None], np.zeros(space.shape[1])]).astype(np.float32)
-        found = [(k, [numbers[w] for w in p]) for k, item in enumerate(items) for p in passages(item.words)]
+        found = [(k, p) for k, item in enumerate(items) for p in passages(item.words)]
         self.owners = np.array([k for k, _ in found])
-        vectors = np.array([self.space[terms].sum(axis=0) for _, terms in found])
+        self.passages = [p for _, p in found]
+        vectors = np.array([self.space[[numbers[w] for w in p]].sum(axis=0) for p in self.passages])
         lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         self.vectors = (vectors / lengths).astype(np.float32)
-        self.item_terms = np.array([numbers[word] for item in items for word in item.words])
-        self.item_lengths = np.array([len(item.words) for item in items])
-        self.item_starts = np.cumsum(self.item_lengths) - self.item_lengths
+        self.runs = []
+        for texts in ([item.words for item in items], self.passages):
+            sizes = np.array([len(words) for words in texts])
+            self.runs.append((np.array([numbers[w] for words in texts for w in words]), np.cumsum(sizes) - sizes, sizes))
 
     def _possible(self, terms: np.ndarray) -> np.ndarray:
         """Passages whose word check can succeed.
@@ -171,8 +176,8 @@ class LeakIndex:
         """
         present = np.zeros(len(self.space), bool)
         present[terms] = True
-        shared = np.add.reduceat(present[self.item_terms], self.item_starts, dtype=np.int64)
-        return np.flatnonzero((shared / self.item_lengths >= OVERLAP)[self.owners])
+        items, excerpts = (np.add.reduceat(present[run], starts, dtype=np.int64) / sizes for run, starts, sizes in self.runs)
+        return np.flatnonzero((items >= OVERLAP)[self.owners] | (excerpts >= EXCERPT_OVERLAP))
 
     def _near(self, terms: np.ndarray) -> Iterator[tuple[int, int]]:
         """Windows and passages that lie close; a window is named by its start."""
@@ -195,6 +200,11 @@ class LeakIndex:
             starts = (first + known[window]) * WINDOW_STEP
             yield from zip(starts.tolist(), possible[passage].tolist(), strict=True)
 
+    def _excerpt(self, passage: list[bytes], words: list[bytes], start: int) -> bool:
+        """Whether a passage of full length stands nearly whole at a window."""
+        text = words[max(0, start - WINDOW_STEP) : start + WINDOW_WORDS + WINDOW_STEP]
+        return len(passage) == PASSAGE_WORDS and common_length(passage, text) >= EXCERPT_OVERLAP * PASSAGE_WORDS
+
     def leaks(self, words: list[bytes]) -> dict[int, float]:
         """Items that a document holds, each with the share of its words."""
         terms = np.fromiter(map(self.numbers.get, words, repeat(len(self.space) - 1)), np.int32, len(words))
@@ -205,7 +215,8 @@ class LeakIndex:
                 continue
             text = words[max(0, start - len(item.words)) : start + WINDOW_WORDS + len(item.words)]
             share = common_length(item.words, text) / len(item.words)
-            if share >= OVERLAP and common_length(item.answer, text) >= OVERLAP * len(item.answer):
+            whole = share >= OVERLAP and common_length(item.answer, text) >= OVERLAP * len(item.answer)
+            if whole or self._excerpt(self.passages[passage], words, start):
                 found[item.item_id] = max(share, found.get(item.item_id, 0))
         return found
 
@@ -214,7 +225,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items inside documents: ``doc_id, item_id, overlap``.
 
     ``benchmark`` has ``item_id, text``.  ``overlap`` is the share of the
-    item's words that the document has in the same order.  Items without words
+    item's words that the document has in the same order, which is small for an
+excerpt of a long item.  Items without words
     and null or empty texts match nothing; items with equal texts are each
     reported; repeated documents each get their rows.
     """

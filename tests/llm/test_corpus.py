@@ -153,6 +153,16 @@ def test_reworded_items_are_found(spark):
     assert all(doc_id < 20 for doc_id, _ in found)
 
 
+def test_excerpts_of_items_are_found(spark):
+    # Made-up items: one of 300 words, and one whose copy stops before its answer.
+    long, short = [f"l{k}" for k in range(300)], [f"s{k}" for k in range(44)]
+    benchmark = [(1, " ".join(long)), (2, " ".join(short) + ". The answer is forty two.")]
+    texts = [" ".join(["before", *long[95:195], "after"]), " ".join(short), " ".join(long[:20]), " ".join(short[::2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(0, 1), (1, 2)}
+
+
 def test_repeated_runs_are_removed(docs, nothing):
     words = {k: (text or "").encode().split() for k, text in enumerate(TEXTS)}
     runs = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
