@@ -198,6 +198,21 @@ def test_licences_by_digest(spark, docs, nothing):
     assert licences.scan_licences(nothing, known).count() == 0
 
 
+def test_whole_licences_and_blocks_of_lines(spark):
+    texts = dict(licences.full_texts()[::-1])
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"} <= texts.keys()
+    names = sorted(texts)
+    rows = [(k, texts[name]) for k, name in enumerate(names)]
+    # Made-up file: a wrapped licence between other lines.
+    body = licences.MIT_TEXT.partition("holders>")[2].split()
+    wrapped = "\n".join(" # " + " ".join(body[k : k + 7]) for k in range(0, len(body), 7))
+    rows.append((99, f"A readme.\n\n{wrapped}\n\nMore text."))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.licence, r.scope) for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert {(k, name, "document") for k, name in enumerate(names)} <= found
+    assert {row[1:] for row in found if row[0] == 99} == {("MIT", "block")}
+
+
 def test_quality_on_rows_kept_out(spark, docs, nothing):
     rng = np.random.default_rng(1)
 
