@@ -127,6 +127,7 @@ def _read_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_edges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, repeated``: paths with repeated edges.
 
+    ``doc_id`` must be unique and not null, since texts are read again by it.
     Bit k of ``repeated`` says that the 35 words from ``start + k`` also occur
     somewhere else.
     """
@@ -191,12 +192,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, n_removed, kept``; ``kept`` has the remaining
     words joined by one space.  All copies of a passage go, the first too, and
     runs are judged on the texts as they come in.  A null text has no words.
-    ``doc_id`` must be unique; other columns are not read.
+    Rows get a stored key of their own, so ``doc_id`` may be null or repeat;
+    other columns are not read.
     """
-    spans = repeated_edges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "repeated")).alias("spans"))
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), F.col("doc_id").cast("long"), "text")
+    rows = written(keyed, "keyed-texts")
+    edges = repeated_edges(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    spans = edges.groupBy("row_key").agg(F.collect_list(F.struct("start", "repeated")).alias("spans"))
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(spans, "doc_id", "left")
+        rows.join(spans, "row_key", "left")
         .mapInArrow(_drop_words, "doc_id long, n_words long, n_removed long, kept string")
     )
 

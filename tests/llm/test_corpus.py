@@ -174,6 +174,15 @@ def test_repeated_runs_are_removed(docs, nothing):
     assert substrings.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_go_whatever_the_ids(spark):
+    # Made-up rows: no id, one id on two texts, and passages that branch.
+    texts = [f"{PASSAGE} x", f"y {PASSAGE}", f"{PASSAGE} z z", "short", f"u {' '.join(PASSAGE.split()[:45])} v"]
+    rows = list(zip([None, 1, 1, None, 2], texts, strict=True))
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, "x"), (1, "y"), (1, "z z"), (None, "short"), (2, "u v")]
+    assert Counter((row.doc_id, row.kept) for row in got) == Counter(want)
+
+
 def test_token_files_read_back(spark, docs, nothing, scratch_dir):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
