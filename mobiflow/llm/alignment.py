@@ -22,17 +22,19 @@ sends each distinct pair once, and gets back the pair's count in the corpus.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from mobiflow.llm.bpe import tokenizer_file
 from mobiflow.llm.texts import byte_letters, documents, forget_recent, small_batches, written
@@ -44,6 +46,9 @@ REMEMBERED_CHARS = 48
 BLOCK_WORDS = 2_000_000
 FAN_IN = 8
 
+# How byte-level vocabularies part a text before merging.
+BYTE_LEVEL_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # A word with the white space before it.  Words only part before a space or line
 # feed; other white space may belong to a token of the word before it.
 WORD = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
@@ -95,18 +100,24 @@ def compose(left: Fragment, right: Fragment) -> Fragment:
 
 
 class Aligner:
-    """Encodes text with both tokenizers and aligns the tokens."""
+    """Encodes text with both tokenizers and aligns the tokens.
+
+    The first is a byte-level vocabulary file, which must number its tokens in
+    the order of their merges; the second is a sentence-piece model.
+    """
 
     def __init__(self, a_file: bytes, b_file: bytes) -> None:
-        self.a = Tokenizer.from_str(a_file.decode())
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=b_file)
+        spec = json.loads(a_file)
+        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in merges]
         letters = {letter: byte for byte, letter in byte_letters().items()}
-        vocabulary = sorted(self.a.get_vocab(True).items(), key=lambda entry: entry[1])
-        special = {token.content for token in self.a.get_added_tokens_decoder().values()}
-        self.a_bytes = {number: b"" if token in special else bytes(letters[c] for c in token) for token, number in vocabulary}
+        special = {token["content"] for token in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): number for token, number in vocabulary.items() if token not in special}
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary does not number its tokens in the order of their merges")
+        self.a = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {number: token for token, number in ranks.items()}
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=b_file)
         pieces = [self.b.id_to_piece(number) for number in range(self.b.vocab_size())]
         if any(re.search("[^\\s▁][▁\n]", piece) for piece in pieces):
             raise ValueError("a piece joins a word to the space after it, so words cannot be encoded alone")
@@ -114,11 +125,12 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
             for number, piece in enumerate(pieces)
         ]
+        self.names = [str(number) for number in range(max(*ranks.values(), len(pieces)) + 1)]
         self.known: dict[str, Fragment] = {}
 
     def tokens(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bool]:
         """Ids and byte ends of both token sequences, and whether both spell the word."""
-        a = self.a.encode(word, add_special_tokens=False).ids
+        a = self.a.encode_ordinary(word)
         # The line feed keeps the tokenizer's own leading space apart from the word.
         b = self.b.encode("\n" + word)[2:]
         a_parts, b_parts = [self.a_bytes[number] for number in a], [self.b_bytes[number] for number in b]
@@ -148,20 +160,39 @@ class Aligner:
         groups, links = b";".join(group for group, _ in closed), b"".join(link for _, link in closed)
         return Fragment(parts[0], groups, links, parts[-1], len(a), len(b), True)
 
+    def whole(self, word: str, a: list[int], b: list[int]) -> Fragment:
+        """The fragment of a whole word, given its tokens."""
+        a_parts, b_parts, names = [self.a_bytes[number] for number in a], [self.b_bytes[number] for number in b], self.names
+        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
+            return Fragment(exact=False)
+        text, links = "", []
+        k = ahead = 0  # ahead: by how many bytes the tokens of the first kind lead
+        a_group = b_group = ""
+        for number, part in zip(a, a_parts, strict=True):
+            a_group += "," + names[number]
+            ahead += len(part)
+            while ahead > 0:
+                b_group += "," + names[b[k]]
+                ahead -= len(b_parts[k])
+                k += 1
+            if not ahead:
+                text += f";{a_group[1:]}|{b_group[1:]}"
+                links.append(number << 32 | b[k - 1])
+                a_group = b_group = ""
+        return Fragment(NONE, text[1:].encode(), array("q", links).tobytes(), NONE, len(a), len(b), True)
+
     def words(self, text: str) -> list[Fragment]:
         """Fragments of all words; the text starts with a space or line feed."""
         words = WORD.findall(text)
         found = list(map(self.known.get, words))
         if None in found:
-            for k, word in enumerate(words):
-                if found[k] is None and (fragment := self.known.get(word)) is None:
-                    fragment = self.stretch(word, 0, len(word.encode()))
-                    if len(word) <= REMEMBERED_CHARS:
-                        forget_recent(self.known, REMEMBERED_WORDS)
-                        self.known[word] = fragment
-                    found[k] = fragment
-                elif found[k] is None:
-                    found[k] = fragment
+            new = list({word for word, fragment in zip(words, found, strict=True) if fragment is None})
+            # The line feed keeps the tokenizer's own leading space apart from the word.
+            pieces = self.b.encode(["\n" + word for word in new], num_threads=1)
+            made = {word: self.whole(word, self.a.encode_ordinary(word), b[2:]) for word, b in zip(new, pieces, strict=True)}
+            found = [fragment or made[word] for word, fragment in zip(words, found, strict=True)]
+            forget_recent(self.known, REMEMBERED_WORDS)
+            self.known.update((word, fragment) for word, fragment in made.items() if len(word) <= REMEMBERED_CHARS)
         return found
 
     def range(self, text: str, start: int, end: int) -> Fragment:

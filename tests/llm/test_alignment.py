@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from mobiflow.llm import alignment
 from mobiflow.llm.bpe import tokenizer_file
@@ -30,14 +31,17 @@ def aligner(files):
     for path in files:
         with open(path, "rb") as file:
             contents.append(file.read())
-    return alignment.Aligner(*contents)
+    aligner = alignment.Aligner(*contents)
+    aligner.library = Tokenizer.from_file(files[0])
+    aligner.library.encode_special_tokens = True
+    return aligner
 
 
 def plain_groups(aligner, text):
     """Groups of ids between common ends of the whole text's tokens, or None without tokens."""
     streams = []
     for ids, sizes in (
-        (aligner.a.encode(f" {text}", add_special_tokens=False).ids, aligner.a_bytes),
+        (aligner.library.encode(f" {text}", add_special_tokens=False).ids, aligner.a_bytes),
         (aligner.b.encode(text), aligner.b_bytes),
     ):
         if not text or b"".join(sizes[k] for k in ids) != f" {text}".encode():
