@@ -31,6 +31,16 @@ LEGACY_TAXONOMY: dict[str, tuple[str, ...]] = {
 # Output order of category columns in wide tables.
 CATEGORIES: tuple[str, ...] = ("Dining", "Education", "Health", "Maintenance", "Recreation")
 
+# Everyday services, by three-digit industry prefix.
+SERVICES = {
+    "Grocery": ("445",),
+    "Pharmacy": ("456",),
+    "Bank": ("522",),
+    "School": ("611",),
+    "Doctor": ("621",),
+    "Hospital": ("622",),
+}
+
 
 def categories_of(taxonomy: dict[str, tuple[str, ...]]) -> list[str]:
     """Categories a taxonomy can produce, in alphabetical order."""

@@ -1,14 +1,23 @@
 """Access to services: the nearest place of each kind and how many are near.
 
 Points are put into cubes of space rather than cells of longitude and latitude,
-so distances need no care at the date line or the poles.  Two points at most one
-cube side apart lie in the same or in touching cubes, which turns the search into
-an equi-join.  Homes without a place that near look again with larger cubes.
+so distances need no care at the date line or the poles.  The cubes form a
+pyramid: each level splits a cube into smaller ones, and a cube knows how many
+places it holds and how far they reach.
+
+A home first meets the large cubes around it.  One that lies wholly inside the
+radius is added by its count, one wholly outside is dropped, and only one that
+the radius cuts, or that may hold the nearest place, is split further.  So in a
+dense city a home is compared with the places near the edge of its circle, not
+with all places in it.  Homes without a place that near look again with larger
+cubes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import pi, sin
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflow.functions.geometry import EARTH_RADIUS_KM, great_circle_km
@@ -19,30 +28,101 @@ SAME_POINT_KM = 0.001
 # How much larger the cubes are when a search is repeated.
 GROWTH = 4
 
+# Levels of the pyramid; the cubes of each have a quarter of the side above.
+LEVELS = 3
+BITS = 2
+
+# Room for rounding when the distance to a cube is compared with a limit, in kilometres.
+MARGIN_KM = 1e-5
+
+AXES = ("a", "b", "c")
+
 
-def _cube(x: str, y: str, side: float) -> list[Column]:
-    """Numbers of the cube of ``side`` km that holds a longitude and latitude."""
+def _axes(x: str, y: str) -> list[Column]:
+    """A longitude and latitude as a point in space, in kilometres from the earth's centre."""
     lon, lat = F.radians(x), F.radians(y)
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(axis * (EARTH_RADIUS_KM / side)) for axis in axes]
+    return [EARTH_RADIUS_KM * part for part in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def _chord(km: float) -> float:
+    """Straight distance between two points whose distance on the ground is ``km``."""
+    return 2 * EARTH_RADIUS_KM * sin(min(km / (2 * EARTH_RADIUS_KM), pi / 2))
+
+
+def _level(spots: DataFrame, level: int) -> DataFrame:
+    """Cubes of a level with their listings and extent; level 0 has the largest cubes."""
+    shift = BITS * (LEVELS - 1 - level)
+    cube = [F.shiftright(f"cube_{axis}", shift).alias(f"cell_{axis}") for axis in AXES]
+    extent = [part for axis in AXES for part in (F.min(axis).alias(f"low_{axis}"), F.max(axis).alias(f"high_{axis}"))]
+    return spots.groupBy("category", *cube).agg(F.sum("listings").alias("listings"), *extent)
+
+
+def _bounds() -> tuple[Column, Column]:
+    """Least and greatest straight distance from a home to the places of a cube."""
+    least, most = F.lit(0.0), F.lit(0.0)
+    for axis in AXES:
+        below, above = F.col(f"low_{axis}") - F.col(f"home_{axis}"), F.col(f"home_{axis}") - F.col(f"high_{axis}")
+        least += F.pow(F.greatest(F.lit(0.0), below, above), 2)
+        most += F.pow(F.greatest(F.abs(below), F.abs(above)), 2)
+    return F.sqrt(least), F.sqrt(most)
+
+
+def candidate_places(homes: DataFrame, spots: DataFrame, reach: float, radius_km: float | None) -> tuple[DataFrame, DataFrame]:
+    """Places to compare with each home, and the listings of cubes inside the radius.
+
+    The places include the nearest one at most ``reach`` km away, and all that
+    lie in cubes cut by the radius; ``counted`` marks those whose cube is among
+    the listings already.  Without a radius nothing is counted.
+    """
+    side = reach / GROWTH
+    fine = side / (1 << BITS * (LEVELS - 1))
+    spots = spots.withColumns(dict(zip(AXES, _axes("place_x", "place_y"), strict=True)))
+    spots = spots.withColumns({f"cube_{axis}": F.floor(F.col(axis) / fine) for axis in AXES})
+    found = homes.withColumns(dict(zip([f"home_{axis}" for axis in AXES], _axes("x", "y"), strict=True)))
+    found = found.withColumn("counted", F.lit(radius_km is None))
+
+    # Large cubes at most ``reach`` away lie in blocks of them that touch the home's own block.
+    blocks = _level(spots, 0).withColumns({f"block_{axis}": F.shiftright(f"cell_{axis}", BITS) for axis in AXES})
+    for axis in AXES:
+        own = F.floor(F.col(f"home_{axis}") / (side * (1 << BITS)))
+        found = found.withColumn(f"block_{axis}", F.explode(F.sequence(own - 1, own + 1)))
+    found = found.join(blocks, ["category", *(f"block_{axis}" for axis in AXES)])
+
+    home = ["GEOID", "category", "x", "y", *(f"home_{axis}" for axis in AXES)]
+    cell = [f"cell_{axis}" for axis in AXES]
+    inside = []
+    for level in range(LEVELS):
+        least, most = _bounds()
+        found = found.withColumns({"least": least, "most": most}).where(F.col("least") <= _chord(reach) + MARGIN_KM)
+        nearest_by = F.min("most").over(Window.partitionBy("GEOID", "category")) + MARGIN_KM
+        found = found.withColumn("may_be_nearest", F.col("least") <= nearest_by)
+        if radius_km is not None:
+            whole = ~F.col("counted") & (F.col("most") <= _chord(radius_km) - MARGIN_KM)
+            inside.append(found.where(whole).select("GEOID", "category", F.col("listings").alias("near")))
+            found = found.withColumn("counted", F.col("counted") | whole | (F.col("least") > _chord(radius_km) + MARGIN_KM))
+        found = found.where(F.col("may_be_nearest") | ~F.col("counted")).select(*home, *cell, "counted")
+        if level + 1 < LEVELS:
+            smaller = _level(spots, level + 1).withColumns({f"parent_{axis}": F.shiftright(f"cell_{axis}", BITS) for axis in AXES})
+            found = found.withColumnsRenamed({f"cell_{axis}": f"parent_{axis}" for axis in AXES})
+            found = found.join(smaller, ["category", *(f"parent_{axis}" for axis in AXES)])
+    places = spots.select("category", "place_x", "place_y", "listings", *(F.col(f"cube_{axis}").alias(f"cell_{axis}") for axis in AXES))
+    compared = found.join(places, ["category", *cell])
+    added = inside[0] if inside else homes.select("GEOID", "category", F.lit(0).cast("bigint").alias("near")).limit(0)
+    for part in inside[1:]:
+        added = added.unionByName(part)
+    return compared, added
 
 
-def _found_within(homes: DataFrame, spots: DataFrame, reach: float, radius_km: float) -> DataFrame:
+def _found_within(homes: DataFrame, spots: DataFrame, reach: float, radius_km: float | None) -> DataFrame:
     """Homes with a place at most ``reach`` km away: its distance and the places in the radius."""
-    side = reach * 1.000001  # leaves room for rounding
-    around = [F.explode(F.sequence(n - 1, n + 1)) for n in _cube("x", "y", side)]
-    searched = homes.withColumn("cx", around[0]).withColumn("cy", around[1]).withColumn("cz", around[2])
-    cx, cy, cz = _cube("place_x", "place_y", side)
-    stocked = spots.withColumn("cx", cx).withColumn("cy", cy).withColumn("cz", cz)
+    compared, added = candidate_places(homes, spots, reach, radius_km)
     km = great_circle_km(F.col("x"), F.col("y"), F.col("place_x"), F.col("place_y"))
-    pairs = searched.join(stocked, ["category", "cx", "cy", "cz"]).withColumn("km", km)
+    counts = ~F.col("counted") & (km <= radius_km) if radius_km is not None else F.lit(False)
+    exact = compared.where(km <= reach).select("GEOID", "category", km.alias("km"), F.when(counts, F.col("listings")).otherwise(0).alias("near"))
     return (
-        pairs.where(F.col("km") <= reach)
-        .groupBy("GEOID", "category")
-        .agg(
-            F.min("km").alias("km"),
-            F.sum(F.when(F.col("km") <= radius_km, F.col("listings")).otherwise(0)).alias("near"),
-        )
+        exact.unionByName(added, allowMissingColumns=True)
+        .groupBy("GEOID", "category").agg(F.min("km").alias("km"), F.sum("near").alias("near"))
+        .where("km is not null")
     )
 
 
@@ -50,10 +130,9 @@ def nearest_places(centroids: DataFrame, places: DataFrame, categories: list[str
     """``GEOID, category, nearest_km, places_near`` for each centroid and category.
 
     ``centroids`` has ``GEOID, x, y`` and ``places`` has ``category, x, y`` in
-    degrees.  Listings at one point are counted before the join, and a crowded
-    cube is split by the skew-join rule, because pairs are folded in each task.
-    The search ends when every home has found a place of each category that has
-    any; a category without places has a null distance.
+    degrees.  Listings at one point are counted before the join.  The search ends
+    when every home has found a place of each category that has any; a category
+    without places has a null distance.
     """
     spots = (
         places.groupBy("category", F.col("x").alias("place_x"), F.col("y").alias("place_y"))
@@ -65,7 +144,7 @@ def nearest_places(centroids: DataFrame, places: DataFrame, categories: list[str
     seeking = homes.join(F.broadcast(stocked), "category", "left_semi")  # as many rows as categories
     found, reach = None, float(radius_km)
     while not seeking.isEmpty():
-        step = _found_within(seeking, spots, reach, radius_km).checkpoint()
+        step = _found_within(seeking, spots, reach, radius_km if found is None else None).checkpoint()
         found = step if found is None else found.union(step)
         seeking = seeking.join(step, ["GEOID", "category"], "left_anti")
         reach *= GROWTH

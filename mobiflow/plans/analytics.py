@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.geoids import is_canadian, pad_origin
 from mobiflow.operators import analytics, flows
+from mobiflow.operators.frequent import frequent_items
 from mobiflow.plans import flows as flow_jobs
 from mobiflow.plans import supply as supply_jobs
 from mobiflow.sources import tables
@@ -143,17 +144,12 @@ def visitor_count_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
     )
 
 
-def heavy_origins_approx(spark: SparkSession, data_dir: str, threshold: float = 0.001) -> DataFrame:
-    """Origins producing at least ``threshold`` of a month's visits.
+def heavy_origins_approx(spark: SparkSession, data_dir: str, threshold: float = 0.001, error: float = 0.00005) -> DataFrame:
+    """Origins producing at least ``threshold`` of a month's visits, from a summary of frequent items.
 
-    Per-origin totals are a map-side-combined hash aggregation over the parsed
-    entries (one shuffle of partial sums); the monthly totals are a handful of
-    rows broadcast back.  Shares are exact, which satisfies any tolerance.
+    No origin is counted exactly: each task keeps a bounded summary of its map
+    entries.  Shares are underestimated by ``error`` at most.
     """
-    flows_df = _home(spark, data_dir)
-    per_origin = flows_df.groupBy("month", "origin_cbg").agg(F.sum("visitor_count").alias("v"))
-    totals = flows_df.groupBy("month").agg(F.sum("visitor_count").alias("t"))
-    share = per_origin.join(F.broadcast(totals), "month").select(
-        "month", "origin_cbg", F.try_divide("v", "t").alias("share_est")
-    )
-    return share.where(F.col("share_est") >= threshold)
+    rows = flows.usable_rows(tables.foot_patterns(spark, data_dir), months=flow_jobs.HOME_MONTHS)
+    entries = flows.explode_visits(rows).where(~is_canadian("origin")).withColumn("origin_cbg", pad_origin("origin"))
+    return frequent_items(entries, "month", "origin_cbg", "visitor_count", threshold, error)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mobiflow.functions.geoids import flow_id, is_canadian
-from mobiflow.functions.taxonomy import CATEGORIES
+from mobiflow.functions.taxonomy import CATEGORIES, SERVICES
 from mobiflow.operators import flows
-from mobiflow.operators.metro import coverage
+from mobiflow.operators.metro import coverage, same_area_flows
 from mobiflow.plans import flows as flow_jobs
 from mobiflow.plans import metro as metro_jobs
 from mobiflow.plans import supply as supply_jobs
@@ -202,3 +202,59 @@ def write_poi_counts_by_file(spark: SparkSession, data_dir: str, out_path: str)
     """Per-file block group counts, one CSV per places file."""
     counts = supply_jobs.poi_counts_by_shard(spark, data_dir)
     sinks.write_per_file(counts.withColumn("out_name", output_name("source_file")).drop("source_file"), out_path)
+
+
+def _release_columns(product: str) -> list[str]:
+    """Columns of a release file, in order; the origin is named for what it is."""
+    origin = flows.DAYTIME if product.startswith("daytime") else flows.HOME
+    if product.endswith("_metro"):
+        return ["poi_cbg", "category", origin, "visitor_count", "msa", "id"]
+    return ["id", "visitor_count", "poi_cbg", origin, "category"]
+
+
+def publish_release(
+    spark: SparkSession, data_dir: str, out_path: str, taxonomy: dict[str, tuple[str, ...]], months: tuple[str, ...]
+) -> None:
+    """Write a whole release under a caller's taxonomy, as headed CSV files.
+
+    The folders ``home`` and ``daytime`` get one file per month with all flows,
+    ``home_metro`` and ``daytime_metro`` one with those inside a large metro, and
+    ``places`` one file with the places of each kind per block group.
+    """
+    lookup = metro_jobs.msa_county_lookup(spark, data_dir)
+    for product, origin in (("home", flows.HOME), ("daytime", flows.DAYTIME)):
+        table = scratch_path(spark, f"release-{product}")  # both exports read it, so flows are summed once
+        sinks.write_by_month(flows.od_monthly(tables.foot_patterns(spark, data_dir), months, origin, taxonomy), table, months=months)
+        full = sinks.read_by_month(spark, table)
+        for name, rows in ((product, full), (f"{product}_metro", same_area_flows(full, lookup))):
+            named = rows.withColumnRenamed("origin_cbg", origin).select("month", *_release_columns(name))
+            sinks.write_month_csv(named, f"{out_path}/{name}", "id")
+    sinks.write_single_csv(supply_jobs.poi_totals(spark, data_dir, taxonomy), f"{out_path}/places", ["GEOID"])
+
+
+def read_release(spark: SparkSession, path: str) -> DataFrame:
+    """All flows of a release with their ``product`` and ``month``; ``msa`` is null in the full products."""
+    parts = []
+    for product in ("home", "daytime", "home_metro", "daytime_metro"):
+        columns = _release_columns(product)
+        schema = StructType([StructField(c, LongType() if c == "visitor_count" else StringType()) for c in columns])
+        rows = sinks.read_month_csv(spark, f"{path}/{product}", schema)
+        rows = rows.withColumnsRenamed({flows.HOME: "origin_cbg", flows.DAYTIME: "origin_cbg"}).withColumn("product", F.lit(product))
+        parts.append(rows if "msa" in columns else rows.withColumn("msa", F.lit(None).cast("string")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("product", "month", "origin_cbg", "category", "poi_cbg", "visitor_count", "msa", "id")
+
+
+def mobility_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    taxonomy: dict[str, tuple[str, ...]] = SERVICES,
+    months: tuple[str, ...] = flow_jobs.HOME_MONTHS,
+) -> DataFrame:
+    """Publish flows and place counts by kind of service, and read the flows back."""
+    path = out_path or scratch_path(spark, "release")
+    publish_release(spark, data_dir, path, taxonomy, months)
+    return read_release(spark, path)

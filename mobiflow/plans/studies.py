@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.geoids import county_of, normalize_cbg
 from mobiflow.functions.geometry import great_circle_km
-from mobiflow.functions.taxonomy import categories_of, category_of
+from mobiflow.functions.taxonomy import CATEGORIES, SERVICES, categories_of, category_of
 from mobiflow.operators import access, analytics, metro, supply
 from mobiflow.operators.joins import sized_broadcast
 from mobiflow.plans import flows as flow_jobs
@@ -19,16 +19,6 @@ from mobiflow.sources import sinks, tables
 
 FIRST_HALF_2019 = ("2019-01", "2019-02", "2019-03", "2019-04", "2019-05", "2019-06")
 
-# Everyday services, by three-digit industry prefix.
-SERVICES = {
-    "Grocery": ("445",),
-    "Pharmacy": ("456",),
-    "Bank": ("522",),
-    "School": ("611",),
-    "Doctor": ("621",),
-    "Hospital": ("622",),
-}
-
 TRAVEL_COLUMNS = ("month", "origin_cbg", "category", "poi_cbg", "visitor_count", "msa", "msa_pop", "places", "km")
 
 
@@ -100,3 +90,30 @@ def metro_travel_table(
     path = out_path or scratch_path(spark, "metro-travel")
     sinks.write_by_month(metro_travel(spark, data_dir, months), path, months=months)
     return sinks.read_by_month(spark, path).select(*TRAVEL_COLUMNS)
+
+
+def travel_beyond_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far residents travel for each kind of place, against the nearest supply.
+
+    ``nearest_km`` is the distance to the nearest block group that has such a
+    place, and ``share_beyond`` the share of visitors who go farther than that.
+    """
+    points = supply_jobs.block_group_centroids(spark, data_dir).where("x is not null and y is not null").select("GEOID", "x", "y")
+    stocked = supply_jobs.poi_category_counts(spark, data_dir).join(points, "GEOID").select("category", "x", "y")
+    nearest = access.nearest_places(points, stocked, list(CATEGORIES), 25.0).select(
+        F.col("GEOID").alias("origin_cbg"), "category", "nearest_km"
+    )
+    ends = sized_broadcast(points)
+    home = ends.toDF("origin_cbg", "ox", "oy")
+    end = ends.toDF("poi_cbg", "px", "py")
+    apart = great_circle_km(F.col("ox"), F.col("oy"), F.col("px"), F.col("py"))
+    same = (F.col("origin_cbg") == F.col("poi_cbg")) | (apart < access.SAME_POINT_KM)
+    flows = flow_jobs.od_monthly_home(spark, data_dir).where("visitor_count > 0").join(home, "origin_cbg").join(end, "poi_cbg")
+    flows = flows.withColumn("km", F.when(same, 0.0).otherwise(apart)).join(nearest, ["origin_cbg", "category"])
+    visitors = F.sum("visitor_count")
+    beyond = F.sum(F.when(F.col("km") > F.col("nearest_km") + access.SAME_POINT_KM, F.col("visitor_count")).otherwise(0))
+    return flows.groupBy("month", "origin_cbg", "category", "nearest_km").agg(
+        visitors.alias("visitors"),
+        (F.sum(F.col("visitor_count") * F.col("km")) / visitors).alias("mean_km"),
+        F.when(F.col("nearest_km").isNotNull(), beyond / visitors).alias("share_beyond"),
+    ).select("month", "origin_cbg", "category", "visitors", "mean_km", "nearest_km", "share_beyond")

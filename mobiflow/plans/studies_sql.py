@@ -77,3 +77,28 @@ FROM f JOIN a USING (msa)
 LEFT JOIN n ON n.GEOID = f.poi_cbg AND n.category = f.category
 LEFT JOIN c o ON o.GEOID = f.origin_cbg
 LEFT JOIN c d ON d.GEOID = f.poi_cbg"""
+
+# Distance travelled per home block group and category, against the nearest supply.
+TRAVEL_BEYOND_NEAREST = f"""WITH flows AS ({MONTHLY_HOME_FLOWS}), points AS ({BLOCK_GROUP_CENTROIDS}), stocked AS (
+  SELECT DISTINCT c.category, p.x, p.y FROM ({BLOCK_GROUP_CATEGORY_COUNTS}) c JOIN points p USING (GEOID)
+), travelled AS (
+  SELECT f.*, h.x, h.y, CASE WHEN f.origin_cbg = f.poi_cbg OR {_km('h', 'e')} < 0.001
+    THEN 0 ELSE {_km('h', 'e')} END AS km
+  FROM flows f JOIN points h ON h.GEOID = f.origin_cbg JOIN points e ON e.GEOID = f.poi_cbg WHERE f.visitor_count > 0
+), nearest AS (
+  SELECT o.origin_cbg, o.category, min({_km('o', 's')}) AS km
+  FROM (SELECT DISTINCT origin_cbg, category, x, y FROM travelled) o LEFT JOIN stocked s USING (category) GROUP BY ALL
+), near AS (SELECT origin_cbg, category, CASE WHEN km < 0.001 THEN 0 ELSE km END AS nearest_km FROM nearest)
+SELECT month, origin_cbg, category, sum(visitor_count)::BIGINT AS visitors,
+  sum(visitor_count * t.km) / sum(visitor_count) AS mean_km, nearest_km,
+  CASE WHEN nearest_km IS NOT NULL THEN sum(CASE WHEN t.km > nearest_km + 0.001 THEN visitor_count ELSE 0 END) / sum(visitor_count) END AS share_beyond
+FROM travelled t JOIN near USING (origin_cbg, category) GROUP BY month, origin_cbg, category, nearest_km"""
+
+# All flows of a release by kind of service, January to May 2019.
+SERVICE_CASE = """CASE substr(naics_code, 1, 3) WHEN '445' THEN 'Grocery' WHEN '456' THEN 'Pharmacy' WHEN '522' THEN 'Bank'
+      WHEN '611' THEN 'School' WHEN '621' THEN 'Doctor' WHEN '622' THEN 'Hospital' END"""
+SERVICE_FLOWS = [monthly_sql(f"visitor_{origin}_cbgs", "2019-01-01", "2019-05-01", SERVICE_CASE) for origin in ("home", "daytime")]
+RELEASED_FLOWS = f"""SELECT 'home' AS product, *, NULL AS msa FROM ({SERVICE_FLOWS[0]})
+UNION ALL BY NAME SELECT 'daytime' AS product, *, NULL AS msa FROM ({SERVICE_FLOWS[1]})
+UNION ALL BY NAME SELECT 'home_metro' AS product, * FROM ({intra_sql(SERVICE_FLOWS[0])})
+UNION ALL BY NAME SELECT 'daytime_metro' AS product, * FROM ({intra_sql(SERVICE_FLOWS[1])})"""

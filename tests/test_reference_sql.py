@@ -86,6 +86,8 @@ PAIRS = [
     (exports.daytime_flow_files, flows_sql.SHARD_DAYTIME_FLOWS),
     (exports.place_count_files, supply_sql.BLOCK_GROUP_COUNTS_BY_FILE),
     (exports.write_poi_totals, supply_sql.BLOCK_GROUP_TOTALS),
+    (studies.travel_beyond_nearest, studies_sql.TRAVEL_BEYOND_NEAREST),
+    (exports.mobility_release, studies_sql.RELEASED_FLOWS),
     (studies.trade_areas, studies_sql.TRADE_AREAS),
     (studies.same_place_growth, studies_sql.SAME_PLACE_GROWTH),
     (studies.service_access, studies_sql.SERVICE_ACCESS),
