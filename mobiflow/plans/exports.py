@@ -75,10 +75,13 @@ def build_intra_msa(
     return coverage(sinks.read_by_month(spark, out_path))
 
 
-def write_quarantine(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the rows the home-flow job sets aside, partitioned by month."""
-    bad = flows.quarantine_reasons(flow_jobs.patterns_scan(spark, data_dir))
-    sinks.write_by_month(bad, out_path)
+def write_quarantine(spark: SparkSession, data_dir: str, out_path: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Write the rows the home-flow job sets aside, partitioned by month.
+
+    Months that are named lose the rows of earlier runs, even if none is set aside now.
+    """
+    bad = flow_jobs.quarantined_rows(spark, data_dir, months)
+    sinks.write_by_month(bad, out_path, months=months or ())
     return sinks.read_by_month(spark, out_path)
 
 
@@ -90,7 +93,8 @@ def home_flow_table(
     The folder gets a month-partitioned table ``flows`` and one ``quarantine``.
     """
     path = out_path or scratch_path(spark, "home-flows")
-    write_quarantine(spark, data_dir, f"{path}/quarantine")
+    months = tuple(months)
+    write_quarantine(spark, data_dir, f"{path}/quarantine", months)
     return build_monthly_home(spark, data_dir, f"{path}/flows", months)
 
 

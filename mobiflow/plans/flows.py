@@ -6,6 +6,8 @@ returns the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from mobiflow.sources import tables
 HOME_MONTHS = ("2019-01", "2019-02", "2019-03", "2019-04", "2019-05")
 DAYTIME_MONTHS = ("2019-01",)
 
+# What tells one delivered line from another; rows that agree in it are copies.
+LINE = ["source_file", "line_no"]
+
 FLOW_COLUMNS = ("month", "origin_cbg", "category", "poi_cbg", "visitor_count", "id")
 SHARD_COLUMNS = ("source_file", "shard", "month", "origin_cbg", "category", "poi_cbg", "visitor_count")
 
@@ -27,6 +32,11 @@ def _patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.foot_patterns(spark, data_dir)
 
 
+def _raw_rows(spark: SparkSession, data_dir: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Foot-traffic rows with their copies, which jobs drop once they have filtered the rows."""
+    return pat.scan_patterns(_patterns(spark, data_dir), months, dedupe=False)
+
+
 def od_monthly_home(spark: SparkSession, data_dir: str, months: tuple[str, ...] = HOME_MONTHS) -> DataFrame:
     """Monthly home-origin flows, repeated origins summed, default taxonomy."""
     return flows.od_monthly(_patterns(spark, data_dir), months).select(*FLOW_COLUMNS)
@@ -73,7 +83,8 @@ def visitor_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_map_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined map text per file, raw destination and category."""
-    return flows.joined_map_text(pat.patterns_scan(spark, data_dir))
+    rows = pat.complete_rows(_raw_rows(spark, data_dir)).where(category_of("naics_code").isNotNull())
+    return flows.joined_map_text(rows.dropDuplicates(LINE))
 
 
 def visitor_map_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +94,17 @@ def visitor_map_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_map_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells that fail strict parsing, per row and column."""
-    return flows.map_rejects(pat.patterns_scan(spark, data_dir))
+    return flows.map_rejects(_raw_rows(spark, data_dir)).dropDuplicates([*LINE, "column"])
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Rows set aside by the home-flow job, with their month and the reason."""
+    return flows.quarantine_reasons(_raw_rows(spark, data_dir, months)).dropDuplicates(LINE)
 
 
 def od_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows set aside by the home-flow job, with the reason."""
-    out = flows.quarantine_reasons(pat.patterns_scan(spark, data_dir))
-    return out.select("source_file", "line_no", "reason")
+    return quarantined_rows(spark, data_dir).select("source_file", "line_no", "reason")
 
 
 def patterns_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +114,8 @@ def patterns_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patterns_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scanned rows holding industry code, destination and home map."""
-    out = pat.complete_rows(pat.patterns_scan(spark, data_dir))
-    return out.select("source_file", "line_no", "month", "naics_code", "poi_cbg", "visitor_home_cbgs")
+    out = pat.complete_rows(_raw_rows(spark, data_dir))
+    return out.select(*LINE, "month", "naics_code", "poi_cbg", "visitor_home_cbgs").dropDuplicates(LINE)
 
 
 def naics_categories(spark: SparkSession, data_dir: str, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:

@@ -33,7 +33,7 @@ def write_batch(df: DataFrame, state_path: str, batch_id: int, by: tuple[str, ..
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _numbered_batches(spark: SparkSession, state_path: str, schema: StructType, before: int | None) -> DataFrame:
+def numbered_batches(spark: SparkSession, state_path: str, schema: StructType, before: int | None) -> DataFrame:
     """Committed contributions with the number of their ``batch``."""
     with_batch = StructType(schema.fields + [StructField("batch", LongType())])
     try:
@@ -50,12 +50,12 @@ def read_batches(
 
     Before the first batch the result is empty with ``schema``.
     """
-    return _numbered_batches(spark, state_path, schema, before).drop("batch")
+    return numbered_batches(spark, state_path, schema, before).drop("batch")
 
 
 def last_batch(spark: SparkSession, state_path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """Rows of the newest batch that has any, optionally the newest before ``before``."""
-    batches = _numbered_batches(spark, state_path, schema, before)
+    batches = numbered_batches(spark, state_path, schema, before)
     newest = batches.agg(F.max("batch")).first()[0]
     return batches.where(F.col("batch") == F.lit(newest)).drop("batch")
 
@@ -84,3 +84,10 @@ def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def newest_by(spark: SparkSession, state_path: str, schema: StructType, key: str, before: int | None = None) -> DataFrame:
+    """For each value of ``key``, the rows of the newest batch that has it."""
+    batches = numbered_batches(spark, state_path, schema, before)
+    newest = batches.groupBy(key).agg(F.max("batch").alias("batch"))
+    return batches.join(newest, [key, "batch"], "left_semi").drop("batch")

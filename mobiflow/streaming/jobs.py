@@ -31,8 +31,9 @@ from mobiflow.operators.flows import FLOW_KEY
 from mobiflow.plans.flows import FLOW_COLUMNS, HOME_MONTHS
 from mobiflow.session import scratch_path
 from mobiflow.sources import sinks, tables
-from mobiflow.sources.patterns import file_month, in_months
-from mobiflow.streaming.batches import last_batch, read_batches, run_available, table_stream, write_batch
+from mobiflow.sources.patterns import file_month, foot_rows, in_months
+from mobiflow.streaming.batches import last_batch, newest_by, read_batches, run_available, table_stream, write_batch
+from mobiflow.streaming.lines import take_new_lines
 
 LEDGER_PART = StructType(
     [
@@ -205,37 +206,28 @@ def stream_monthly_home(
 ) -> DataFrame:
     """Maintain monthly home flows as pattern rows arrive.
 
-    Copies of a file line are dropped by streaming de-duplication on
-    ``(source_file, line_no)``, even across batches; no watermark is set, so
-    months stay open and late rows are never dropped.  Each batch appends
-    its partial sums, then the months it touched are re-summed and replaced
-    in the month-partitioned table.
+    Copies of a file line count once, even across batches: the state keeps the
+    ranges of lines taken from each file.  Months stay open, so late rows are
+    never dropped.  Each batch adds its sums to the last totals of the months it
+    touches and stores them as those months' next version.
     """
     state = _paths(spark, "monthly-stream", state_dir)
-    table = f"{state}/od_monthly_home"
-    rows = flows.usable_rows(table_stream(spark, data_dir, "foot_patterns", max_files), months=tuple(months), dedupe=False)
-    entries = (
-        flows.explode_visits(rows.dropDuplicates(["source_file", "line_no"]))
-        .where(~is_canadian("origin"))
-        .withColumn("origin_cbg", pad_origin("origin"))
-    )
+    months = tuple(months)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(*FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"))
+        rows = flows.usable_rows(batch, months=months, dedupe=False)
+        fresh = take_new_lines(rows, foot_rows(batch), f"{state}/lines", batch_id)
+        entries = flows.explode_visits(fresh).where(~is_canadian("origin"))
+        part = entries.withColumn("origin_cbg", pad_origin("origin")).groupBy(*FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"))
         part = write_batch(part, f"{state}/parts", batch_id, by=("month",))
-        touched = [r["month"] for r in part.select("month").distinct().collect()]
-        if not touched:
-            return
-        all_parts = read_batches(spark, f"{state}/parts", FLOW_PART).where(F.col("month").isin(*touched))
-        merged = all_parts.groupBy(*FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"))
-        merged = merged.withColumn("id", flow_id("origin_cbg", "category", "poi_cbg"))
-        sinks.write_by_month(merged.select(*FLOW_COLUMNS), table)
-
-    run_available(entries, on_batch, f"{state}/checkpoint")
-    try:
-        return sinks.read_by_month(spark, table).select(*FLOW_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], StructType(FLOW_PART.fields + [StructField("id", StringType())]))
+        before = newest_by(spark, f"{state}/totals", FLOW_PART, "month", before=batch_id)
+        touched = before.join(F.broadcast(part.select("month").distinct()), "month", "left_semi")  # a few months
+        totals = touched.unionByName(part).groupBy(*FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"))
+        write_batch(totals, f"{state}/totals", batch_id, by=("month",))
+
+    run_available(table_stream(spark, data_dir, "foot_patterns", max_files), on_batch, f"{state}/checkpoint")
+    totals = newest_by(spark, f"{state}/totals", FLOW_PART, "month")
+    return totals.withColumn("id", flow_id("origin_cbg", "category", "poi_cbg")).select(*FLOW_COLUMNS)
 
 
 def stream_poi_totals(

@@ -307,6 +307,10 @@ def test_quarantine_table_by_month(spark, scratch_dir):
     back = exports.write_quarantine(spark, scratch_dir, f"{scratch_dir}/quarantine")
     got = {(r["month"].isoformat(), r["line_no"], r["reason"]) for r in back.collect()}
     assert ("2019-02-01", 4, "malformed_map") in got and len(got) == 5
+    # Once the month's rows are corrected, those set aside before are gone.
+    write_table(spark, scratch_dir, "foot_patterns", [], PATTERN_SCHEMA)
+    back = exports.write_quarantine(spark, scratch_dir, f"{scratch_dir}/quarantine", ["2019-02"])
+    assert back.where("month = '2019-02-01'").count() == 0
 
 
 def test_place_totals_csv_and_per_file_outputs(spark, scratch_dir):

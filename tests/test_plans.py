@@ -80,3 +80,13 @@ def test_dense_blocks_share_their_cell_with_few_others(spark):
     points = spark.createDataFrame([(1, side / 2, side / 2), (2, side, side), (3, -3.0, -3.0), (4, 9.0, 9.0)], "i int, x double, y double")
     found = sorted((r["i"], r["GEOID"]) for r in points_in_polygons(points, shapes).collect())
     assert found == [(1, "0-0"), (2, "0-0"), (2, "0-1"), (2, "1-0"), (2, "1-1"), (3, "rural")]
+
+
+def test_rows_are_filtered_before_copies_are_dropped(spark, small_dir):
+    """Map text that a job throws away does not cross the shuffle."""
+    jobs = (flows.od_quarantine, flows.visitor_map_rejects, flows.patterns_complete, flows.visitor_map_text)
+    for job in jobs:
+        plan = _plan(job(spark, small_dir))
+        above, below = plan.rsplit("Exchange hashpartitioning", 1)
+        assert "Filter" in below.split("FileScan")[0], job.__name__
+    assert "visitor_home_cbgs" not in _plan(flows.od_quarantine(spark, small_dir)).split("Exchange hashpartitioning")[0]

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from compare import assert_same
 from mobiflow.plans import flows_sql, streams_sql, supply_sql
 from mobiflow.streaming import jobs
+from mobiflow.streaming.lines import merged_ranges, taken_ranges
 
 STATIC = ("block_group_shapes", "cbsa_crosswalk", "metro_population", "metro_shapes")
 
@@ -92,6 +93,10 @@ def test_stream_monthly_dedupes_across_batches(spark, small_dir, scratch_dir):
         os.utime(path, (now + i, now + i))
     out = jobs.stream_monthly_home(spark, data, state, max_files=1)
     assert_same(out, flows_sql.MONTHLY_HOME_FLOWS, small_dir)
+    # Nothing new: the result stays, and what is remembered grows with the files.
+    assert_same(jobs.stream_monthly_home(spark, data, state), flows_sql.MONTHLY_HOME_FLOWS, small_dir)
+    ranges = taken_ranges(spark, f"{state}/lines")
+    assert ranges.count() == ranges.select("source_file").distinct().count()
 
 
 def test_stream_poi_totals_equals_batch(spark, small_dir, scratch_dir):
@@ -119,3 +124,9 @@ def test_tables_stored_as_folders(spark, small_dir, scratch_dir):
     patterns.repartition("source_file").write.partitionBy("source_file").parquet(f"{data}/foot_patterns.parquet")
     assert_same(jobs.ingest_new(spark, data, f"{scratch_dir}/ingest"), streams_sql.INGEST_LEDGER, small_dir)
     assert_same(jobs.stream_monthly_home(spark, data, f"{scratch_dir}/monthly"), flows_sql.MONTHLY_HOME_FLOWS, small_dir)
+
+
+def test_line_ranges_merge(spark):
+    rows = [("a", 1, 1), ("a", 2, 2), ("a", 2, 5), ("a", 7, 7), ("a", 3, 4), ("b", 9, 9)]
+    merged = merged_ranges(spark.createDataFrame(rows, "source_file string, first long, last long"))
+    assert sorted(map(tuple, merged.collect())) == [("a", 1, 5), ("a", 7, 7), ("b", 9, 9)]
