@@ -20,7 +20,7 @@ small polygon side is broadcast once its real size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.geometry import covers_point, grid_cells, point_cell, prepared_parts
@@ -29,6 +29,17 @@ from mobiflow.functions.geometry import covers_point, grid_cells, point_cell, pr
 CELL_SIZES = tuple(4.0**n for n in range(-6, 3))
 
 
+def _fitting_size(geometry: Column) -> Column:
+    """Cell size of the grid that suits a block group, from the outer rings alone."""
+
+    def extent(part: Column) -> Column:
+        sides = [F.transform(F.get(part, F.lit(0)), coordinate) for coordinate in (lambda v: v[0], lambda v: v[1])]
+        return F.greatest(*[F.array_max(side) - F.array_min(side) for side in sides])
+
+    largest = F.array_max(F.transform(geometry, extent))
+    return F.coalesce(*[F.when(largest <= size, F.lit(size)) for size in CELL_SIZES], F.lit(CELL_SIZES[-1]))
+
+
 def polygon_cells(
     shapes: DataFrame,
     cell_size: float | None = None,
@@ -39,13 +50,12 @@ def polygon_cells(
 
     Each block group takes the grid that suits its extent, or ``cell_size``.
     """
-    prepared = shapes.where(F.col(geometry_col).isNotNull()).select(
-        F.col(geoid_col).alias("GEOID"), prepared_parts(F.col(geometry_col)).alias("parts")
+    geometry = F.col(geometry_col)
+    sized = shapes.where(geometry.isNotNull()).select(
+        F.col(geoid_col).alias("GEOID"),
+        prepared_parts(geometry).alias("parts"),
+        (F.lit(float(cell_size)) if cell_size else _fitting_size(geometry)).alias("cell_size"),
     )
-    extents = F.transform("parts", lambda p: F.greatest(p["maxx"] - p["minx"], p["maxy"] - p["miny"]))
-    fitting = [F.when(F.array_max(extents) <= size, F.lit(size)) for size in CELL_SIZES]
-    size = F.lit(float(cell_size)) if cell_size else F.coalesce(*fitting, F.lit(CELL_SIZES[-1]))
-    sized = prepared.withColumn("cell_size", size)
     return sized.select(
         "GEOID", "cell_size", "parts", F.explode(grid_cells(F.col("parts"), F.col("cell_size"))).alias("cell")
     ).select("GEOID", "cell_size", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"), "parts")
@@ -66,7 +76,8 @@ def points_in_polygons(
     """
     px, py = F.col(x_col), F.col(y_col)
     cells = polygon_cells(shapes, cell_size)
-    sizes = [cell_size] if cell_size else [row[0] for row in cells.select("cell_size").distinct().collect()]
+    in_use = shapes.where("geometry is not null").select(_fitting_size(F.col("geometry"))).distinct()
+    sizes = [cell_size] if cell_size else [row[0] for row in in_use.collect()]
     cx, cy = point_cell(px, py, F.col("cell_size"))
     located = (
         points.where(px.isNotNull() & py.isNotNull())
