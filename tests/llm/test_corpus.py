@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mobiflow.llm import bpe, chat, decontaminate, exact, licences, quality, shards, simhash, substrings, token_files
@@ -98,6 +99,18 @@ def test_shards_are_gapless_and_even(spark, docs, nothing):
     assert shards.shard_documents(nothing).count() == 0
 
 
+def test_shards_hold_whole_rows(spark, docs, tmp_path):
+    # Made-up rows: repeated, without an id, and with columns named as the shards' own.
+    odd = docs.union(docs).union(docs.selectExpr("null", "text", "lang", "source", "n_chars", "kept", "key"))
+    odd = odd.withColumns({"shard": F.lit("mine"), "slot": F.lit(7)})
+    shards.write_shards(odd, str(tmp_path / "shards"), shards=3, pieces=1)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    order = lambda row: repr(tuple(row))
+    assert sorted(back.select("document.*").collect(), key=order) == sorted(odd.collect(), key=order)
+    ends = back.groupBy("shard").agg(F.max("slot").alias("last"), F.countDistinct("slot").alias("slots"), F.count("*").alias("held"))
+    assert ends.where("last + 1 <> held or slots <> held").count() == 0
+
+
 def test_close_fingerprints_are_linked(spark):
     rng = np.random.default_rng(3)
     bits = rng.integers(0, 1 << 63, 300, np.uint64)
@@ -222,7 +235,7 @@ def test_whole_licences_and_blocks_of_lines(spark):
     assert {row[1:] for row in found if row[0] == 99} == {("MIT", "block")}
 
 
-def test_quality_on_rows_kept_out(spark, docs, nothing):
+def test_quality_on_rows_kept_out(spark, docs, nothing, monkeypatch):
     rng = np.random.default_rng(1)
 
     def text(k):
@@ -234,6 +247,13 @@ def test_quality_on_rows_kept_out(spark, docs, nothing):
     scored = quality.score_quality(rows, quality.train_quality(rows, labels)).where("doc_id >= 3000").collect()
     right = sum(row.kept == (row.doc_id % 5 > 0 and row.doc_id % 7 > 0) for row in scored)
     assert right >= 0.95 * len(scored)
+    # Made-up rows that share one labelled id, and rows without any: none is a labelled row more.
+    shared = rows.union(rows.selectExpr("if(doc_id % 2 = 0, 1, null)", "text", "lang", "source", "n_chars"))
+    sampled = []
+    monkeypatch.setattr(quality, "cotrain", lambda features, marks, *_: sampled.append(len(marks)))
+    quality.train_quality(shared, labels.union(labels.selectExpr("doc_id", "0", "1")))
+    assert sampled == [3000]
+    monkeypatch.undo()
     model = quality.train_quality(nothing, labels)
     assert quality.score_quality(nothing, model).count() == 0
     assert quality.score_quality(docs, model).where("kept").count() == len(TEXTS)
