@@ -7,7 +7,7 @@ the one whose border with the encoding before it survives all merges.  That
 last token is stored for every prefix, and following the stored tokens back
 from the end of the word gives its ids.
 
-Words are encoded once and remembered per worker up to a fixed count, so the
+Short words are encoded once and remembered per worker up to a fixed count, so the
 time over a corpus is mostly the time to split it.  No rows are shuffled.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mobiflow.llm.texts import byte_letters, documents, forget_recent, small_batches, utf8
+from mobiflow.llm.texts import LONGEST_REMEMBERED, byte_letters, documents, forget_recent, small_batches, utf8
 
 WORD_END = "\x00"
 REMEMBERED_WORDS = 700_000
@@ -154,8 +154,9 @@ class PrefixEncoder(dict):
             ids = array("I", self.encode_piece(word)).tobytes()
         else:
             ids = b"".join([self[piece] for piece in self._pieces(word.decode())])
-        forget_recent(self, REMEMBERED_WORDS)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            forget_recent(self, REMEMBERED_WORDS)
+            self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:

@@ -55,6 +55,10 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + k) for k, byte in enumerate(others)}
 
 
+# Longer words are encoded each time: few return, and they would fill the memory.
+LONGEST_REMEMBERED = 48
+
+
 def forget_recent(known: dict, limit: int) -> None:
     """Bound a memory of words: once full, the half that came last goes.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mobiflow.llm.bpe import tokenizer_file
-from mobiflow.llm.texts import byte_letters, documents, forget_recent, small_batches, utf8
+from mobiflow.llm.texts import LONGEST_REMEMBERED, byte_letters, documents, forget_recent, small_batches, utf8
 from mobiflow.session import scratch_path
 
 SEQUENCE_LENGTH = 2048
@@ -94,8 +94,9 @@ class ChunkEncoder(dict):
             ids = self._by_library(key)
         else:
             ids = self._plain_word(key) or self._by_library(f" {key}")
-        forget_recent(self, REMEMBERED_CHUNKS)
-        self[key] = ids
+        if len(key[0] if isinstance(key, tuple) else key) <= LONGEST_REMEMBERED:
+            forget_recent(self, REMEMBERED_CHUNKS)
+            self[key] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -83,6 +83,17 @@ def test_conversations_round_trip(spark):
     assert chat.format_conversations(rows.limit(0), path).count() == 0
 
 
+def test_encoders_forget_long_words():
+    # Made-up texts without spaces, as in encoded files or Chinese prose.
+    texts = ["".join(chr(0x4E00 + (k * 7919 + n * n) % 9000) for n in range(3000)) for k in range(20)]
+    for name, kind in (("word_bpe_49k.json", bpe.PrefixEncoder), ("byte_bpe_50k.json", token_files.ChunkEncoder)):
+        with open(tokenizer_path(name), encoding="utf-8") as file:
+            encoder = kind(file.read())
+        for text in texts:
+            encoder.encode(text.encode() if kind is bpe.PrefixEncoder else f"x {text}")
+        assert sum(map(len, encoder.values())) < 10_000
+
+
 def test_shards_are_gapless_and_even(spark, docs, nothing):
     many = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', repeat(cast(id as string), 9)) as text")
     rows = shards.shard_documents(many, shards=6, pieces=2).collect()
