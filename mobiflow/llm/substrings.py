@@ -132,19 +132,20 @@ def repeated_edges(docs: DataFrame) -> DataFrame:
     somewhere else.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    paths = written(rows.mapInArrow(_find_paths, PATHS), "word-paths")
-    variants = paths.groupBy("anchor", "path").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "edges")).alias("source")
-    )
-    variants = written(variants, "path-variants")
-    branching = variants.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1")
-    whole = (
-        variants.where("copies > 1")
-        .join(branching, "anchor", "left_anti")
-        .select("anchor", "path", F.expr("shiftleft(1L, source.edges) - 1").alias("repeated"))
+    found = written(rows.mapInArrow(_find_paths, PATHS), "word-paths")
+    # An anchor that stands once has no repeated edge; most paths end here.
+    anchors = (
+        found.groupBy("anchor")
+        .agg(F.count("*").alias("copies"), F.min("path").alias("least"), F.max("path").alias("greatest"))
+        .where("copies > 1")
+        .select("anchor", F.expr("least <> greatest").alias("branches"))
     )
+    paths = written(found.join(anchors, "anchor"), "shared-anchors")
+    whole = paths.where("not branches").select("doc_id", "start", F.expr("shiftleft(1L, edges) - 1").alias("repeated"))
+    branching = paths.where("branches")
     sources = (
-        variants.join(branching, "anchor", "left_semi")
+        branching.groupBy("anchor", "path")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "edges")).alias("source"))
         .groupBy("source.doc_id")
         .agg(F.collect_list(F.struct("source.start", "source.edges", "anchor", "path", "copies")).alias("sources"))
     )
@@ -155,7 +156,7 @@ def repeated_edges(docs: DataFrame) -> DataFrame:
         .groupBy("anchor", "path")
         .agg(F.sum(F.expr("shiftleft(1L, offset)")).alias("repeated"))
     )
-    return paths.join(whole.union(partly), ["anchor", "path"]).select("doc_id", "start", "repeated")
+    return whole.union(branching.join(partly, ["anchor", "path"]).select("doc_id", "start", "repeated"))
 
 
 def _drop_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
