@@ -57,6 +57,16 @@ def _level(spots: DataFrame, level: int) -> DataFrame:
     return spots.groupBy("category", *cube).agg(F.sum("listings").alias("listings"), *extent)
 
 
+def _shuffled(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Join by a shuffle of both sides.
+
+    Spark guesses the size of a side from its files and cannot see how many rows
+    the search makes of them, so left alone it would send millions to every
+    executor by way of the driver.
+    """
+    return left.join(right.hint("merge"), on)
+
+
 def _bounds() -> tuple[Column, Column]:
     """Least and greatest straight distance from a home to the places of a cube."""
     least, most = F.lit(0.0), F.lit(0.0)
@@ -82,11 +92,14 @@ def candidate_places(homes: DataFrame, spots: DataFrame, reach: float, radius_km
     found = found.withColumn("counted", F.lit(radius_km is None))
 
     # Large cubes at most ``reach`` away lie in blocks of them that touch the home's own block.
+    # Homes meet the blocks in use around them first, so none is repeated for an empty one.
     blocks = _level(spots, 0).withColumns({f"block_{axis}": F.shiftright(f"cell_{axis}", BITS) for axis in AXES})
+    around = blocks.select("category", *(f"block_{axis}" for axis in AXES)).distinct()
     for axis in AXES:
-        own = F.floor(F.col(f"home_{axis}") / (side * (1 << BITS)))
-        found = found.withColumn(f"block_{axis}", F.explode(F.sequence(own - 1, own + 1)))
-    found = found.join(blocks, ["category", *(f"block_{axis}" for axis in AXES)])
+        found = found.withColumn(f"own_{axis}", F.floor(F.col(f"home_{axis}") / (side * (1 << BITS))))
+        around = around.withColumn(f"own_{axis}", F.explode(F.sequence(F.col(f"block_{axis}") - 1, F.col(f"block_{axis}") + 1)))
+    found = _shuffled(found, around, ["category", *(f"own_{axis}" for axis in AXES)])
+    found = _shuffled(found, blocks, ["category", *(f"block_{axis}" for axis in AXES)])
 
     home = ["GEOID", "category", "x", "y", *(f"home_{axis}" for axis in AXES)]
     cell = [f"cell_{axis}" for axis in AXES]
@@ -104,9 +117,9 @@ def candidate_places(homes: DataFrame, spots: DataFrame, reach: float, radius_km
         if level + 1 < LEVELS:
             smaller = _level(spots, level + 1).withColumns({f"parent_{axis}": F.shiftright(f"cell_{axis}", BITS) for axis in AXES})
             found = found.withColumnsRenamed({f"cell_{axis}": f"parent_{axis}" for axis in AXES})
-            found = found.join(smaller, ["category", *(f"parent_{axis}" for axis in AXES)])
+            found = _shuffled(found, smaller, ["category", *(f"parent_{axis}" for axis in AXES)])
     places = spots.select("category", "place_x", "place_y", "listings", *(F.col(f"cube_{axis}").alias(f"cell_{axis}") for axis in AXES))
-    compared = found.join(places, ["category", *cell])
+    compared = _shuffled(found, places, ["category", *cell])
     added = inside[0] if inside else homes.select("GEOID", "category", F.lit(0).cast("bigint").alias("near")).limit(0)
     for part in inside[1:]:
         added = added.unionByName(part)

@@ -91,3 +91,10 @@ def test_dense_city_compares_few_pairs(spark):
     for geoid, _, nearest, near in access.nearest_places(centroids, places, ["Shop"], 25.0).collect():
         apart = [_km(homes[int(geoid)][1:], shop) for shop in shops]
         assert abs(nearest - min(apart)) < 1e-9 and near == sum(km <= 25 for km in apart)
+
+
+def test_first_search_sends_no_side_to_every_executor(spark):
+    homes = spark.range(50).selectExpr("cast(id as string) GEOID", "'Shop' category", "-86.5 + id / 100 x", "32.5D y")
+    spots = homes.selectExpr("category", "x + 0.01 place_x", "y place_y", "1L listings")
+    compared, _ = access.candidate_places(homes, spots, 25.0, 25.0)
+    assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
