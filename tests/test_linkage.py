@@ -98,3 +98,11 @@ def test_first_search_sends_no_side_to_every_executor(spark):
     spots = homes.selectExpr("category", "x + 0.01 place_x", "y place_y", "1L listings")
     compared, _ = access.candidate_places(homes, spots, 25.0, 25.0)
     assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_search_sends_no_side_to_every_executor(spark):
+    homes = spark.range(50).selectExpr("cast(id as string) GEOID", "'Shop' category", "-86.5 + id / 100 x", "32.5D y")
+    spots = homes.selectExpr("category", "x + 0.9 place_x", "y place_y", "1L listings")
+    compared, added = access.candidate_places(homes, spots, 100.0, None)
+    assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString() and added.isEmpty()
+    assert {row["GEOID"] for row in compared.collect()} == {str(k) for k in range(50)}
