@@ -43,5 +43,14 @@ def test_files_land_once(spark, scratch_dir):
     assert sums == {("010010001001", 10), ("010010001002", 5)}
 
 
+def test_many_small_files_land_in_one_batch(spark, scratch_dir):
+    raw, stored = f"{scratch_dir}/raw", f"{scratch_dir}/stored"
+    for number in range(40):  # made-up deliveries
+        _deliver(raw, f"Places_{number}_2024-01-01.csv.gz", "placekey,naics_code", f"p{number},722511")
+    land_new_files(spark, raw, stored, max_bytes=1 << 20)
+    assert landed_lines(spark, stored, "places").select("placekey").distinct().count() == 40
+    assert [name for name in os.listdir(f"{stored}/taken-files") if name.startswith("batch=")] == ["batch=0"]
+
+
 def test_nothing_landed(spark, scratch_dir):
     assert landed_lines(spark, scratch_dir, "places").count() == 0
