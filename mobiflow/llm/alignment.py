@@ -252,31 +252,45 @@ class Block:
         self.rows.append(facts)
         self.n_words += len(self.words[-1]) + 1
 
-    def batch(self) -> pa.RecordBatch:
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """The block as short rows: its links, its words' links, and its documents."""
         links = np.frombuffer(b"".join(self.numbers), np.int64)
         lengths = np.fromiter((len(link) // 8 for link in self.numbers), np.int64, len(self.numbers))
-        words = np.concatenate(self.words)
         pairs, places = np.unique(links, return_inverse=True)
-        uses = np.repeat(np.bincount(words, minlength=len(lengths)), lengths)
+        uses = np.repeat(np.bincount(np.concatenate(self.words), minlength=len(lengths)), lengths)
         counts = np.bincount(places, weights=uses, minlength=len(pairs)).astype(np.int64)
-        columns = {
-            "block": pa.array([uuid.uuid4().hex]),
-            "documents": pa.array([[dict(zip(FACTS, row, strict=True)) for row in self.rows]], DOCUMENTS),
-            "sizes": pa.array([np.array([len(w) for w in self.words], np.int64).tobytes()]),
-            "words": pa.array([words.tobytes()], pa.binary()),
-            "lengths": pa.array([lengths.tobytes()], pa.binary()),
-            "places": pa.array([places.astype(np.uint32).tobytes()], pa.binary()),
-            "pairs": pa.array([pairs], pa.list_(pa.int64())),
-            "counts": pa.array([counts], pa.list_(pa.int64())),
-        }
-        return pa.RecordBatch.from_pydict(columns)
-
-
-FACTS = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string()}
-DOCUMENTS = pa.list_(pa.struct(list(FACTS.items())))
+        block = uuid.uuid4().int >> 65
+        yield _lines(block, LINK, pair=pa.array(pairs), count=pa.array(counts))
+        ends = np.r_[0, np.cumsum(lengths)]
+        for number, start in enumerate(range(0, len(lengths), TABLE_WORDS)):
+            part = lengths[start : start + TABLE_WORDS]
+            cells = part.tobytes(), places[ends[start] : ends[start + len(part)]].astype(np.uint32).tobytes()
+            yield _lines(block, WORDS, pair=pa.array([number]), lengths=pa.array(cells[:1]), places=pa.array(cells[1:]))
+        for start in range(0, len(self.rows), 256):
+            rows = [(*row, words.tobytes()) for row, words in zip(self.rows[start : start + 256], self.words[start : start + 256], strict=True)]
+            yield _lines(block, TEXT, document=pa.array([dict(zip(FACTS, row, strict=True)) for row in rows], LINES["document"]))
+
+
+def _lines(block: int, kind: int, **columns: pa.Array) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    columns |= {"block": pa.array([block] * size, pa.int64()), "kind": pa.array([kind] * size, pa.int32())}
+    return pa.RecordBatch.from_pydict({name: columns[name] if name in columns else pa.nulls(size, type_) for name, type_ in LINES.items()})
+
+
+# Kinds of rows of a block, in the order in which they are read.
+LINK, WORDS, TEXT = range(3)
+TABLE_WORDS = 100_000  # words in one row of a block
+
+FACTS = {
+    "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(), "words": pa.binary(),
+}
+LINES = {
+    "block": pa.int64(), "kind": pa.int32(), "pair": pa.int64(), "count": pa.int64(), "lengths": pa.binary(), "places": pa.binary(),
+    "document": pa.struct(list(FACTS.items())),
+}
 BLOCKS = (
-    "block string, documents array<struct<doc_id:long,n_a:long,n_b:long,n_groups:long,groups:string>>, "
-    "sizes binary, words binary, lengths binary, places binary, pairs array<long>, counts array<long>"
+    "block long, kind int, pair long, count long, lengths binary, places binary, "
+    "document struct<doc_id:long,n_a:long,n_b:long,n_groups:long,groups:string,words:binary>"
 )
 FRAGMENTS = (
     "row long, doc_id long, number long, head_a array<long>, head_b array<long>, groups binary, links binary, "
@@ -306,10 +320,10 @@ def _blocks(aligned: Iterator[tuple[int | None, list[Fragment]]], shown: Callabl
             text = b";".join(groups)
             block.add((doc_id, sum(n_a), sum(n_b), sum(map(len, links)) // 8, shown(text)), links)
         if block.n_words >= BLOCK_WORDS:
-            yield block.batch()
+            yield from block.batches()
             block = Block()
     if block.rows:
-        yield block.batch()
+        yield from block.batches()
 
 
 def _flat(row: int, doc_id: int | None, number: int, f: Fragment) -> tuple:
@@ -405,39 +419,59 @@ def align_tokens(
 
 
 def _with_counts(blocks: DataFrame) -> DataFrame:
-    """Give each block the counts of its links in the corpus, and add them up by document."""
-    links = blocks.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("link")).select("block", "link.*")
-    totals = links.groupBy("pairs").agg(F.sum("counts").alias("count"))
-    second = F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second")
+    """Give each block the counts of its links in the corpus, and add them up by document.
+
+    Rows stay short and are sorted by block, so a task holds one block at a time.
+    """
+    links = blocks.where(F.col("kind") == LINK).select("block", "kind", "pair", "count")
+    totals = links.groupBy("pair").agg(F.sum("count").alias("count"))
+    second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second")
     highest = totals.groupBy(second).agg(F.max("count").alias("highest"))
-    totals = totals.withColumn("second", second).join(highest, "second").select("pairs", "count", (F.col("count") == F.col("highest")).alias("best"))
-    known = links.select("block", "pairs").join(totals, "pairs").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("pairs", "count", "best"))).alias("totals")
+    totals = totals.withColumn("second", second).join(highest, "second").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
+    known = links.drop("count").join(totals, "pair")
+    rest = blocks.where(F.col("kind") != LINK)
+    return (
+        rest.unionByName(known, allowMissingColumns=True)
+        .repartition("block").sortWithinPartitions("block", "kind", "pair")
+        .mapInArrow(_counted, ALIGNED)
     )
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            found = batch.column("totals")[0].values
-            cells = [np.frombuffer(batch.column(name)[0].as_py(), kind) for name, kind in PARTS.items()]
-            sizes, words, lengths, places = cells
-            rows = batch.column("documents")[0].as_py()
-            sums = []
-            for name in ("count", "best"):
-                values = np.zeros(0, np.int64) if found is None else found.field(name).cast(pa.int64()).to_numpy()
-                by_word = np.diff(np.r_[0, np.cumsum(values[places])][np.r_[0, np.cumsum(lengths)]])
-                sums.append(np.diff(np.r_[0, np.cumsum(by_word[words])][np.r_[0, np.cumsum(sizes)]]).tolist())
-            yield _batch(
-                [
-                    (row["doc_id"], row["n_a"], row["n_b"], row["n_groups"], row["n_groups"], best, count, row["groups"])
-                    for row, count, best in zip(rows, *sums, strict=True)
-                ],
-                ALIGNED,
-            )
-
-    return blocks.drop("pairs", "counts").join(known, "block", "left").mapInArrow(counted, ALIGNED)
-
-
-PARTS = {"sizes": np.int64, "words": np.uint32, "lengths": np.int64, "places": np.uint32}
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Neighbouring rows of one block and kind, as ``(block, kind, rows)``."""
+    for batch in batches:
+        blocks, kinds = batch.column("block").to_numpy(), batch.column("kind").to_numpy()
+        starts = np.flatnonzero(np.r_[True, (np.diff(blocks) != 0) | (np.diff(kinds) != 0)]) if len(blocks) else []
+        for start, end in zip(starts, [*starts[1:], len(blocks)], strict=True):
+            yield blocks[start], kinds[start], batch.slice(start, end - start)
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring values, ``lengths`` of them at a time."""
+    return np.diff(np.r_[0, np.cumsum(values)][np.r_[0, np.cumsum(lengths)]])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each document's links; see ``Block.batches`` for the rows."""
+    current, nothing = None, np.zeros((2, 0), np.int64)
+    for block, kind, rows in _runs(batches):
+        if block != current:
+            current, known, by_word = block, [nothing], [nothing]
+        if kind == LINK:
+            known.append(np.stack([rows.column(name).cast(pa.int64()).to_numpy() for name in ("best", "count")]))
+        elif kind == WORDS:
+            known = [np.concatenate(known, axis=1)]
+            for lengths, places in zip(rows.column("lengths").to_pylist(), rows.column("places").to_pylist(), strict=True):
+                chosen = known[0][:, np.frombuffer(places, np.uint32)]
+                by_word.append(np.stack([_sums(values, np.frombuffer(lengths, np.int64)) for values in chosen]))
+        else:
+            by_word = [np.concatenate(by_word, axis=1)]
+            doc_id, n_a, n_b, n_groups, groups, words = rows.column("document").flatten()
+            words = [np.frombuffer(cell, np.uint32) for cell in words.to_pylist()]
+            sizes, words = [len(cell) for cell in words], np.concatenate(words)
+            best, count = (pa.array(_sums(values[words], sizes).astype(np.int64)) for values in by_word[0])
+            columns = [doc_id, n_a, n_b, n_groups, n_groups, best, count, groups]
+            yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in ALIGNED.split(", ")])
 
 
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

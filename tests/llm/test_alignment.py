@@ -92,3 +92,12 @@ def test_counts_of_links(spark, files, aligner):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     assert Counter(map(tuple, alignment.align_tokens(docs, *files, chunk_chars=3000).collect())) == want
     assert alignment.align_tokens(spark.createDataFrame([], SCHEMA), *files).count() == 0
+
+
+def test_blocks_have_short_rows():
+    block = alignment.Block()
+    for number in range(600):
+        block.add((number, 1000, 1000, 1000, ""), [(number * 1000 + k).to_bytes(8, "little") for k in range(1000)])
+    batches = list(block.batches())
+    assert max(batch.nbytes / batch.num_rows for batch in batches) < 2_000_000
+    assert sum(batch.num_rows for batch in batches if batch.column("kind")[0].as_py() == alignment.TEXT) == 600
