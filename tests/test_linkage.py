@@ -8,7 +8,7 @@ from collections import Counter
 
 from mobiflow.operators import access
 from mobiflow.operators.frequent import frequent_items, trimmed
-from mobiflow.operators.linkage import listing_groups, recoded_areas
+from mobiflow.operators.linkage import _cubes, listing_groups, recoded_areas
 
 
 def _km(a, b):
@@ -106,3 +106,8 @@ def test_repeated_search_sends_no_side_to_every_executor(spark):
     compared, added = access.candidate_places(homes, spots, 100.0, None)
     assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString() and added.isEmpty()
     assert {row["GEOID"] for row in compared.collect()} == {str(k) for k in range(50)}
+
+
+def test_points_are_repeated_for_few_cubes(spark):
+    points = spark.range(2000).selectExpr("-86.5 + id * 0.00137 x", "32.5 + id * 0.00071 y")
+    assert 2000 <= _cubes(points, "x", "y", 0.05, 0.05).count() < 5 * 2000
