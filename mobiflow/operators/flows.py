@@ -19,6 +19,7 @@ map-side, so no task receives an unbounded group.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ DAYTIME = "visitor_daytime_cbgs"
 
 FLOW_KEY = ("month", "origin_cbg", "category", "poi_cbg")
 
+# File lines whose map entries one task holds when sums are kept per file.
+LINES_PER_TASK = 25_000
+
+
+def map_tasks(patterns: DataFrame, months: Iterable[str] | None = None) -> int:
+    """Number of tasks for the maps of these months' lines, so that a task's share stays the same size.
+
+    A line's text becomes many entries that need far more memory, which Spark
+    cannot tell from the bytes that it shuffles.  Counting reads file names only.
+    """
+    lines = scan_patterns(patterns, months=months, dedupe=False).count()
+    return max(patterns.sparkSession.sparkContext.defaultParallelism, ceil(lines / LINES_PER_TASK))
+
 
 def usable_rows(
     patterns: DataFrame,
@@ -40,6 +54,7 @@ def usable_rows(
     taxonomy: dict = DEFAULT_TAXONOMY,
     months: Iterable[str] | None = None,
     dedupe: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pattern rows that can contribute flows, with their parsed visitor map.
 
@@ -49,7 +64,8 @@ def usable_rows(
     month, shard, category, poi_cbg, visits``.  Copies of a file line are
     removed after the cheap row-local filters and before the map is parsed,
     so the exchange carries only candidate rows and parsing runs in the
-    post-shuffle tasks, spread evenly by ``(source_file, line_no)``.
+    post-shuffle tasks, spread evenly by ``(source_file, line_no)``; ``tasks``
+    sets their number.
     """
     rows = scan_patterns(patterns, months=months, dedupe=False)
     rows = rows.select(
@@ -68,6 +84,8 @@ def usable_rows(
     )
     if dedupe:
         rows = rows.dropDuplicates(["source_file", "line_no"])
+    if tasks:
+        rows = rows.repartition(tasks, "source_file", "line_no")
     return rows.where(is_visitor_map("_text")).withColumn("visits", read_visitor_map("_text")).drop("_text")
 
 
@@ -198,10 +216,13 @@ def unaggregated_entries(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY)
 
 def merged_maps(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY) -> DataFrame:
     """Per file, destination, category and origin as given: last and summed counts."""
-    rows = usable_rows(patterns, HOME, taxonomy)
+    tasks = map_tasks(patterns)
+    key = ["source_file", "poi_cbg", "category", "origin"]
     return (
-        explode_visits(rows)
-        .groupBy("source_file", "poi_cbg", "category", "origin")
+        explode_visits(usable_rows(patterns, HOME, taxonomy, tasks=tasks))
+        .select(*key, "line_no", "position", "visitor_count")
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(
             F.max_by("visitor_count", _entry_order()).alias("last_count"),
             F.sum("visitor_count").alias("sum_count"),

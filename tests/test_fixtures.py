@@ -369,6 +369,18 @@ def test_heavily_repeated_line_counts_once(spark, scratch_dir):
     assert "partial_first" in physical
 
 
+def test_tasks_of_per_file_sums_grow_with_the_lines(spark, monkeypatch):
+    from mobiflow.operators import flows as operators
+
+    monkeypatch.setattr(operators, "LINES_PER_TASK", 1)
+    rows = [pattern_row(F0, n, "722511", "010730001001", '{"010730002001":4,"010730002002":1}') for n in range(40)]
+    lines = spark.createDataFrame(rows, PATTERN_SCHEMA)
+    for job in (operators.merged_maps,):
+        out = job(lines)
+        assert out.rdd.getNumPartitions() == 40, job.__name__
+        assert out.count() == 2
+
+
 def test_supply_totals_follow_a_callers_taxonomy(spark, small_dir):
     from mobiflow.plans import supply
 
