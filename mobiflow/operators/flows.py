@@ -204,11 +204,15 @@ def unaggregated_entries(patterns: DataFrame, taxonomy: dict = DEFAULT_TAXONOMY)
     notebook form of the per-file step did.
     """
     group = ["source_file", "poi_cbg", "category"]
+    tasks = map_tasks(patterns)
     entries = (
-        usable_rows(patterns, HOME, taxonomy)
+        usable_rows(patterns, HOME, taxonomy, tasks=tasks)
         .select(*group, F.explode_outer("visits").alias("origin", "visitor_count"))
-        .groupBy(*group, origin_as_given("origin").alias("origin_cbg"))
+        .select(*group, origin_as_given("origin").alias("origin_cbg"), "visitor_count")
+        .repartition(tasks, *group, "origin_cbg")
+        .groupBy(*group, "origin_cbg")
         .agg(F.sum("visitor_count").alias("visitor_count"))
+        .repartition(tasks, *group)
     )
     named = F.count("origin_cbg").over(Window.partitionBy(*group))
     return entries.withColumn("_named", named).where("origin_cbg is not null or _named = 0").drop("_named")
