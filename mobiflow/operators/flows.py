@@ -187,11 +187,18 @@ def shard_flows(
     taxonomy: dict = DEFAULT_TAXONOMY,
     months: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Per-file partial flows; Canadian origins are kept as given."""
-    entries = explode_visits(usable_rows(patterns, origin_column, taxonomy, months))
+    """Per-file partial flows; Canadian origins are kept as given.
+
+    An origin seldom repeats within a file and destination, so entries are
+    shuffled as they are, without a table of partial sums in every task.
+    """
+    tasks = map_tasks(patterns, months)
+    key = ["source_file", "shard", "month", "origin_cbg", "category", "poi_cbg"]
+    entries = explode_visits(usable_rows(patterns, origin_column, taxonomy, months, tasks=tasks))
     return (
-        entries.withColumn("origin_cbg", origin_as_given("origin"))
-        .groupBy("source_file", "shard", "month", "origin_cbg", "category", "poi_cbg")
+        entries.select(*key[:3], origin_as_given("origin").alias("origin_cbg"), *key[4:], "visitor_count")
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(F.sum("visitor_count").alias("visitor_count"))
     )
 

@@ -375,7 +375,7 @@ def test_tasks_of_per_file_sums_grow_with_the_lines(spark, monkeypatch):
     monkeypatch.setattr(operators, "LINES_PER_TASK", 1)
     rows = [pattern_row(F0, n, "722511", "010730001001", '{"010730002001":4,"010730002002":1}') for n in range(40)]
     lines = spark.createDataFrame(rows, PATTERN_SCHEMA)
-    for job in (operators.merged_maps, operators.unaggregated_entries):
+    for job in (operators.merged_maps, operators.unaggregated_entries, operators.shard_flows):
         out = job(lines)
         assert out.rdd.getNumPartitions() == 40, job.__name__
         assert out.count() == 2
