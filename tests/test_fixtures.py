@@ -381,6 +381,16 @@ def test_tasks_of_per_file_sums_grow_with_the_lines(spark, monkeypatch):
         assert out.count() == 2
 
 
+def test_tasks_of_daytime_sums_grow_with_the_lines(spark, monkeypatch):
+    from mobiflow.operators import flows as operators
+
+    monkeypatch.setattr(operators, "LINES_PER_TASK", 1)
+    rows = [pattern_row(F0, n, "722511", "010730001001", None, '{"010730002001":4}') for n in range(40)]
+    out = operators.shard_flows(spark.createDataFrame(rows, PATTERN_SCHEMA), operators.DAYTIME)
+    assert out.rdd.getNumPartitions() == 40
+    assert [row["visitor_count"] for row in out.collect()] == [160]
+
+
 def test_supply_totals_follow_a_callers_taxonomy(spark, small_dir):
     from mobiflow.plans import supply
 
