@@ -162,12 +162,13 @@ def write_shard_files(spark: SparkSession, data_dir: str, path: str, origin_colu
 
 
 def monthly_from_shard_files(
-    spark: SparkSession, path: str, months: Iterable[str] = flow_jobs.HOME_MONTHS
+    spark: SparkSession, path: str, months: Iterable[str] = flow_jobs.HOME_MONTHS, tasks: int | None = None
 ) -> DataFrame:
     """Second stage: read the per-file CSVs of the chosen months together.
 
     The month comes from each file's name (year included) and selects
     folders by partition pruning; a month without files gives no rows.
+    ``tasks`` sets how many tasks sum the flows.
     """
     shards = (
         spark.read.schema(StructType(SHARD_FILE_SCHEMA.fields + [StructField("out_name", StringType())]))
@@ -176,9 +177,11 @@ def monthly_from_shard_files(
         .csv(path)
     )
     shards = shards.withColumn("month", file_month("out_name")).where(in_months("month", tuple(months)))
+    shards = shards.where(~is_canadian("origin_cbg"))
+    if tasks:
+        shards = shards.repartition(tasks, *flows.FLOW_KEY)
     out = (
-        shards.where(~is_canadian("origin_cbg"))
-        .groupBy("month", "origin_cbg", "category", "poi_cbg")
+        shards.groupBy(*flows.FLOW_KEY)
         .agg(F.sum("visitor_count").alias("visitor_count"))
     )
     return out.withColumn("id", flow_id("origin_cbg", "category", "poi_cbg")).select(*flow_jobs.FLOW_COLUMNS)
@@ -188,7 +191,8 @@ def od_monthly_from_shards(spark: SparkSession, data_dir: str, out_path: str | N
     """Monthly home flows through the per-file partial files."""
     path = out_path or scratch_path(spark, "shard-flows")
     write_shard_files(spark, data_dir, f"{path}/files")
-    merged = monthly_from_shard_files(spark, f"{path}/files")
+    tasks = flows.map_tasks(tables.foot_patterns(spark, data_dir), flow_jobs.HOME_MONTHS)
+    merged = monthly_from_shard_files(spark, f"{path}/files", tasks=tasks)
     sinks.write_by_month(merged, f"{path}/months", months=flow_jobs.HOME_MONTHS)
     return sinks.read_by_month(spark, f"{path}/months").select(*flow_jobs.FLOW_COLUMNS)
 

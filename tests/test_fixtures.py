@@ -391,6 +391,14 @@ def test_tasks_of_daytime_sums_grow_with_the_lines(spark, monkeypatch):
     assert [row["visitor_count"] for row in out.collect()] == [160]
 
 
+def test_monthly_sums_of_files_use_the_tasks_asked_for(spark, scratch_dir):
+    write_table(spark, scratch_dir, "foot_patterns", PATTERNS, PATTERN_SCHEMA)
+    exports.write_shard_files(spark, scratch_dir, f"{scratch_dir}/files")
+    out = exports.monthly_from_shard_files(spark, f"{scratch_dir}/files", tasks=30)
+    assert out.rdd.getNumPartitions() == 30
+    assert _as_dict(out) == EXPECTED_HOME
+
+
 def test_supply_totals_follow_a_callers_taxonomy(spark, small_dir):
     from mobiflow.plans import supply
 
