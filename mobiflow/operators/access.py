@@ -82,14 +82,19 @@ def candidate_places(homes: DataFrame, spots: DataFrame, reach: float, radius_km
 
     The places include the nearest one at most ``reach`` km away, and all that
     lie in cubes cut by the radius; ``counted`` marks those whose cube is among
-    the listings already.  Without a radius nothing is counted.
+    the listings already, and ``near`` has the home's listings in such cubes.
+    Without a radius nothing is counted.
+
+    The cube that may hold the nearest place is always kept, so every home has a
+    row that carries its listings on.  The search is thus one chain of joins, and
+    its plan stays small enough for the driver.
     """
     side = reach / GROWTH
     fine = side / (1 << BITS * (LEVELS - 1))
     spots = spots.withColumns(dict(zip(AXES, _axes("place_x", "place_y"), strict=True)))
     spots = spots.withColumns({f"cube_{axis}": F.floor(F.col(axis) / fine) for axis in AXES})
     found = homes.withColumns(dict(zip([f"home_{axis}" for axis in AXES], _axes("x", "y"), strict=True)))
-    found = found.withColumn("counted", F.lit(radius_km is None))
+    found = found.withColumn("counted", F.lit(radius_km is None)).withColumn("near", F.lit(0).cast("bigint"))
 
     # Large cubes at most ``reach`` away lie in blocks of them that touch the home's own block.
     # Homes meet the blocks in use around them first, so none is repeated for an empty one.
@@ -103,40 +108,36 @@ def candidate_places(homes: DataFrame, spots: DataFrame, reach: float, radius_km
 
     home = ["GEOID", "category", "x", "y", *(f"home_{axis}" for axis in AXES)]
     cell = [f"cell_{axis}" for axis in AXES]
-    inside = []
+    same_home = Window.partitionBy("GEOID", "category")
     for level in range(LEVELS):
         least, most = _bounds()
         found = found.withColumns({"least": least, "most": most}).where(F.col("least") <= _chord(reach) + MARGIN_KM)
-        nearest_by = F.min("most").over(Window.partitionBy("GEOID", "category")) + MARGIN_KM
+        nearest_by = F.min("most").over(same_home) + MARGIN_KM
         found = found.withColumn("may_be_nearest", F.col("least") <= nearest_by)
         if radius_km is not None:
             whole = ~F.col("counted") & (F.col("most") <= _chord(radius_km) - MARGIN_KM)
-            inside.append(found.where(whole).select("GEOID", "category", F.col("listings").alias("near")))
+            found = found.withColumn("near", F.col("near") + F.sum(F.when(whole, F.col("listings")).otherwise(0)).over(same_home))
             found = found.withColumn("counted", F.col("counted") | whole | (F.col("least") > _chord(radius_km) + MARGIN_KM))
-        found = found.where(F.col("may_be_nearest") | ~F.col("counted")).select(*home, *cell, "counted")
+        found = found.where(F.col("may_be_nearest") | ~F.col("counted")).select(*home, *cell, "counted", "near")
         if level + 1 < LEVELS:
             smaller = _level(spots, level + 1).withColumns({f"parent_{axis}": F.shiftright(f"cell_{axis}", BITS) for axis in AXES})
             found = found.withColumnsRenamed({f"cell_{axis}": f"parent_{axis}" for axis in AXES})
             found = _shuffled(found, smaller, ["category", *(f"parent_{axis}" for axis in AXES)])
     places = spots.select("category", "place_x", "place_y", "listings", *(F.col(f"cube_{axis}").alias(f"cell_{axis}") for axis in AXES))
     compared = _shuffled(found, places, ["category", *cell])
-    added = inside[0] if inside else homes.select("GEOID", "category", F.lit(0).cast("bigint").alias("near")).limit(0)
-    for part in inside[1:]:
-        added = added.unionByName(part)
+    added = compared.where("near > 0").select("GEOID", "category", "near").distinct()
     return compared, added
 
 
 def _found_within(homes: DataFrame, spots: DataFrame, reach: float, radius_km: float | None) -> DataFrame:
     """Homes with a place at most ``reach`` km away: its distance and the places in the radius."""
-    compared, added = candidate_places(homes, spots, reach, radius_km)
+    compared, _ = candidate_places(homes, spots, reach, radius_km)
     km = great_circle_km(F.col("x"), F.col("y"), F.col("place_x"), F.col("place_y"))
     counts = ~F.col("counted") & (km <= radius_km) if radius_km is not None else F.lit(False)
-    exact = compared.where(km <= reach).select("GEOID", "category", km.alias("km"), F.when(counts, F.col("listings")).otherwise(0).alias("near"))
-    return (
-        exact.unionByName(added, allowMissingColumns=True)
-        .groupBy("GEOID", "category").agg(F.min("km").alias("km"), F.sum("near").alias("near"))
-        .where("km is not null")
+    exact = compared.where(km <= reach).select(
+        "GEOID", "category", "near", km.alias("km"), F.when(counts, F.col("listings")).otherwise(0).alias("single")
     )
+    return exact.groupBy("GEOID", "category").agg(F.min("km").alias("km"), (F.max("near") + F.sum("single")).alias("near"))
 
 
 def nearest_places(centroids: DataFrame, places: DataFrame, categories: list[str], radius_km: float) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables above this many rows are joined by shuffle instead of
-# being copied to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# being copied to every executor.  The driver holds several copies of a table
+# while it sends it out, about a hundred bytes a row each.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

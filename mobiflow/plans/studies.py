@@ -103,9 +103,8 @@ def travel_beyond_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     nearest = access.nearest_places(points, stocked, list(CATEGORIES), 25.0).select(
         F.col("GEOID").alias("origin_cbg"), "category", "nearest_km"
     )
-    ends = sized_broadcast(points)
-    home = ends.toDF("origin_cbg", "ox", "oy")
-    end = ends.toDF("poi_cbg", "px", "py")
+    home = points.toDF("origin_cbg", "ox", "oy")
+    end = points.toDF("poi_cbg", "px", "py")
     apart = great_circle_km(F.col("ox"), F.col("oy"), F.col("px"), F.col("py"))
     same = (F.col("origin_cbg") == F.col("poi_cbg")) | (apart < access.SAME_POINT_KM)
     flows = flow_jobs.od_monthly_home(spark, data_dir).where("visitor_count > 0").join(home, "origin_cbg").join(end, "poi_cbg")

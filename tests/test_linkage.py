@@ -108,6 +108,23 @@ def test_repeated_search_sends_no_side_to_every_executor(spark):
     assert {row["GEOID"] for row in compared.collect()} == {str(k) for k in range(50)}
 
 
+def test_search_is_one_chain_of_joins(spark):
+    homes = spark.range(50).selectExpr("cast(id as string) GEOID", "'Shop' category", "-86.5 + id / 100 x", "32.5D y")
+    spots = homes.selectExpr("category", "x + 0.01 place_x", "y place_y", "2L listings")
+    found = access._found_within(homes, spots, 100.0, 100.0)
+    assert found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") <= 5
+    assert {row["near"] for row in found.collect()} == {100}
+
+
+def test_large_tables_are_not_sent_by_the_driver(spark):
+    from mobiflow.operators.joins import sized_broadcast
+
+    def is_sent(rows):
+        return "broadcast" in sized_broadcast(spark.range(rows))._jdf.queryExecution().analyzed().toString()
+
+    assert is_sent(1000) and not is_sent(300_000)
+
+
 def test_points_are_repeated_for_few_cubes(spark):
     points = spark.range(2000).selectExpr("-86.5 + id * 0.00137 x", "32.5 + id * 0.00071 y")
     assert 2000 <= _cubes(points, "x", "y", 0.05, 0.05).count() < 5 * 2000
