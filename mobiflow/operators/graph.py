@@ -3,9 +3,9 @@
 Nodes are block groups, so the vertex table is bounded by census geography
 (about a quarter of a million codes nationally) and is broadcast after a row
 check, while the edge table, which grows with the data, is only ever
-scanned.  Each iteration ends with a reliable ``checkpoint()`` into the
-shared checkpoint folder, which cuts the lineage so a lost executor recomputes
-one iteration, not all of them.  The only values brought to the driver are
+scanned.  Each iteration ends with its rows stored in the shared checkpoint
+folder, which cuts the lineage so a lost executor recomputes one iteration,
+not all of them.  The only values brought to the driver are
 scalars (a change measure per check, a node count, a total).
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.operators.joins import BROADCAST_ROW_LIMIT
+from mobiflow.session import scratch_path
 
 
 def _vertex_side(n_nodes: int):
@@ -27,6 +28,19 @@ def _vertex_side(n_nodes: int):
     return lambda df: df
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back, so that Spark knows their real size.
+
+    A checkpoint keeps the size guessed for its plan, and a join's guess is the
+    product of its sides.  Where a round joins the last round's rows more than
+    once, that number gets twice as many digits each time, until planning takes
+    longer than the work.
+    """
+    path = scratch_path(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return (
         edges.select(F.col("src").alias("node"))
@@ -130,8 +144,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("root").alias("lo"))
             .where("hi > lo")
             .distinct()
-            .checkpoint()
         )
+        links = _stored(links)
     labels = nodes.join(links.withColumnRenamed("hi", "node"), "node", "left").select(
         "node", F.coalesce("lo", "node").alias("component")
     )
@@ -139,15 +153,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
-def _modularity(pairs: DataFrame, labels: DataFrame, side) -> float:
-    """Share of edge weight inside communities above what chance would give."""
-    src = side(labels.select(F.col("node").alias("src"), F.col("label").alias("l_src")))
-    dst = side(labels.select(F.col("node").alias("dst"), F.col("label").alias("l_dst")))
-    per = pairs.join(src, "src").join(dst, "dst").groupBy("l_src").agg(
-        F.sum("w").alias("all"), F.sum(F.when(F.col("l_src") == F.col("l_dst"), F.col("w")).otherwise(0.0)).alias("inside")
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Nodes with an ``id`` in their own order, so that comparing ids compares nodes, and a hash parity ``half``."""
+    return nodes.orderBy("node").select(
+        "node", F.monotonically_increasing_id().alias("id"), (F.abs(F.hash("node")) % 2).alias("half")
+    )
+
+
+def _count_votes(pairs: DataFrame, labels: DataFrame, side) -> DataFrame:
+    """Per node: its label, the label with most weight around it, and its weight in all and inside its community.
+
+    ``pairs`` lie by ``dst``, so votes are counted where they are and only labels move.
+    """
+    near = side(labels.select(F.col("id").alias("src"), F.col("label").alias("vote")))
+    own = side(labels.select(F.col("id").alias("dst"), "label", "half"))
+    votes = pairs.join(near, "src").groupBy("dst", "vote").agg(F.sum("w").alias("votes"))
+    return votes.join(own, "dst").groupBy(F.col("dst").alias("id"), "label", "half").agg(
+        F.min(F.struct((-F.col("votes")).alias("rank"), "vote"))["vote"].alias("winner"),
+        F.sum("votes").alias("volume"),
+        F.sum(F.when(F.col("vote") == F.col("label"), F.col("votes")).otherwise(0.0)).alias("inside"),
     )
-    total, inside, squares = per.agg(F.sum("all"), F.sum("inside"), F.sum(F.col("all") * F.col("all"))).first()
-    return inside / total - squares / total**2 if total else 0.0
 
 
 def label_propagation(edges: DataFrame, patience: int = 6, min_gain: float = 1e-4) -> DataFrame:
@@ -160,51 +185,57 @@ def label_propagation(edges: DataFrame, patience: int = 6, min_gain: float = 1e-
     stops the two-colour oscillation of fully synchronous updates.  Rounds
     stop after two consecutive rounds without change, or when ``patience``
     rounds have not raised the best modularity by ``min_gain``; the labels of
-    the best round are returned as ``node, community, size``.
+    the best round are returned as ``node, community, size``, with the share of
+    each node's edge weight that stays in its community as ``internal_share``.
+
+    ``edges`` are computed once.  Rounds work on numbers instead of names, and
+    on edges that are laid out by node once: a round reads them a single time,
+    which counts the votes and measures the labels that the round began with.
     """
     undirected = (
-        edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
-        .groupBy("a", "b")
+        edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "weight")
+        .groupBy("src", "dst")
         .agg(F.sum("weight").cast("double").alias("w"))
+        .checkpoint()
     )
+    nodes = _numbered(_nodes(undirected)).checkpoint()
+    side = _vertex_side(nodes.count())
+    a, b = (side(nodes.select(F.col("node").alias(end), F.col("id").alias(name))) for end, name in (("src", "a"), ("dst", "b")))
+    ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
     pairs = (
-        undirected.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
-        .union(
-            undirected.where(F.col("a") != F.col("b")).select(
-                F.col("b").alias("src"), F.col("a").alias("dst"), "w"
-            )
-        )
-        .checkpoint()
+        undirected.join(a, "src").join(b, "dst")
+        .select(F.explode(F.array_distinct(ends)).alias("ends"), "w")
+        .select("ends.*", "w")
+        .repartition("dst")
+        .persist()
     )
-    labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    side = _vertex_side(labels.count())
-    best, best_labels = _modularity(pairs, labels, side), labels
+    pairs.count()
+    labels = nodes.select("id", F.col("id").alias("label"), "half")
+    best, best_round, moved = float("-inf"), None, True
     step = quiet = stale = 0
     while quiet < 2 and stale < patience:
-        small = side(labels.select(F.col("node").alias("src"), F.col("label").alias("l")))
-        votes = pairs.join(small, "src").groupBy("dst", "l").agg(F.sum("w").alias("votes"))
-        winner = votes.groupBy(F.col("dst").alias("node")).agg(
-            F.min_by("l", F.struct(-F.col("votes"), F.col("l"))).alias("cand")
-        )
-        may_move = (F.abs(F.hash("node")) % 2) == (step % 2)
-        nxt = (
-            labels.join(winner, "node", "left")
-            .select(
-                "node",
-                F.col("label").alias("old"),
-                F.when(may_move, F.coalesce("cand", "label")).otherwise(F.col("label")).alias("label"),
-            )
-            .checkpoint()
+        counted = _stored(_count_votes(pairs, labels, side))
+        adopted = F.when(F.col("half") == step % 2, F.col("winner")).otherwise(F.col("label"))
+        per = counted.groupBy("label").agg(
+            F.sum("volume").alias("all"), F.sum("inside").alias("inside"), F.count_if(adopted != F.col("label")).alias("moved")
         )
-        changed = nxt.where(F.col("label") != F.col("old")).count()
-        labels = nxt.select("node", "label")
-        step += 1
-        quiet = quiet + 1 if changed == 0 else 0
-        if changed:
-            reached = _modularity(pairs, labels, side)
+        total, inside, squares, moves = per.agg(F.sum("all"), F.sum("inside"), F.sum(F.col("all") * F.col("all")), F.sum("moved")).first()
+        if moved:
+            # Modularity: the share of weight inside communities above what chance would give.
+            reached = inside / total - squares / total**2 if total else 0.0
             stale = 0 if reached >= best + min_gain else stale + 1
             if stale == 0:
-                best, best_labels = reached, labels
-    labels = best_labels
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")
+                best, best_round = reached, counted
+        moved = bool(moves)
+        quiet = 0 if moved else quiet + 1
+        labels = counted.select("id", adopted.alias("label"), "half")
+        step += 1
+    pairs.unpersist()
+    sizes = best_round.groupBy("label").agg(F.count("*").alias("size"))
+    names = nodes.select("node", "id")
+    return (
+        best_round.join(sizes, "label")
+        .join(names, "id")
+        .join(names.select(F.col("node").alias("community"), F.col("id").alias("label")), "label")
+        .select("node", "community", "size", F.try_divide("inside", "volume").alias("internal_share"))
+    )

@@ -49,17 +49,7 @@ def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = home.groupBy(tag("origin_cbg").alias("src"), tag("poi_cbg").alias("dst")).agg(
         F.sum("visitor_count").alias("weight")
     )
-    comm = graph.label_propagation(edges)
-    lab = comm.select("node", "community")
-    src = lab.select(F.col("node").alias("src"), F.col("community").alias("c_src"))
-    dst = lab.select(F.col("node").alias("dst"), F.col("community").alias("c_dst"))
-    tagged = edges.join(src, "src").join(dst, "dst")
-    inside = F.when(F.col("c_src") == F.col("c_dst"), F.col("weight")).otherwise(0)
-    ends = tagged.select(F.col("src").alias("node"), "weight", inside.alias("inside")).union(
-        tagged.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("node"), "weight", inside.alias("inside"))
-    )
-    share = ends.groupBy("node").agg(F.try_divide(F.sum("inside"), F.sum("weight")).alias("internal_share"))
-    out = comm.join(share, "node", "left")
+    out = graph.label_propagation(edges)
     parts = F.split(F.col("node"), r"\|")
     return out.select(
         parts[0].cast("date").alias("month"),

@@ -176,3 +176,17 @@ def test_edges_without_weight_pass_nothing_on(spark):
     scores = {r["node"]: r["score"] for r in graph.pagerank(edges).collect()}
     assert scores["a"] > scores["b"] and abs(sum(scores.values()) - 1) < 1e-9
     assert graph.label_propagation(edges.where("weight = 0")).count() == 2
+
+
+def test_label_propagation_reads_edges_once_and_reports_internal_share(spark):
+    rows = [("a", "b", 6), ("b", "a", 4), ("a", "a", 5), ("c", "d", 20), ("d", "e", 20), ("c", "e", 20), ("b", "c", 2)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    edges = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "src string, dst string, weight long")
+    got = {r["node"]: r["internal_share"] for r in graph.label_propagation(edges).collect()}
+    assert got == {"a": 1.0, "b": 10 / 12, "c": 40 / 42, "d": 1.0, "e": 1.0}
+    assert read.value == len(rows)
