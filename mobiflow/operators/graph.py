@@ -29,12 +29,11 @@ def _vertex_side(n_nodes: int):
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """The rows written to the shared folder and read back, so that Spark knows their real size.
+    """The rows written to the shared folder and read back, so that a round's plan starts afresh.
 
-    A checkpoint keeps the size guessed for its plan, and a join's guess is the
-    product of its sides.  Where a round joins the last round's rows more than
-    once, that number gets twice as many digits each time, until planning takes
-    longer than the work.
+    A checkpoint keeps what Spark has inferred about its plan.  With rounds that
+    join the last round's rows more than once, planning after checkpoints was seen
+    to take longer each time, until it took longer than the work.
     """
     path = scratch_path(df.sparkSession, "graph-round")
     df.write.parquet(path)
