@@ -38,7 +38,7 @@ def pad_origin(origin: Column | str) -> Column:
 
 def unpadded(code: Column | str) -> Column:
     """The code without leading zeros, as the legacy ``id`` writes it."""
-    return F.regexp_replace(_col(code), r"\A0+", "")
+    return F.ltrim(_col(code), F.lit("0"))
 
 
 def county_of(cbg: Column | str) -> Column:

@@ -1,10 +1,12 @@
 """Monthly flows that stay right when delivered files are withdrawn or replaced.
 
-For every file the sums of its lines are stored, and for every month the sums of
-its files.  A change takes the file's old sums off the month and adds the new
-ones, so neither the lines nor the sums of unchanged files are read again.  Each
-flow also counts the map entries behind it: one that no entry supports any more
-goes, and one whose visitors add up to zero stays.
+For every file its usable lines are stored with their parsed maps, and for every
+month the sums of its files.  A change takes the entries of the file's old lines
+off the month and adds those of the new ones, so unchanged files are not read
+again.  Entries are summed once, by month: a line with its map is much smaller than
+its entries, so sums per file would cost more than they save.  Each flow also
+counts the map entries behind it: one that no entry supports any more goes, and
+one whose visitors add up to zero stays.
 
 A run writes all it stores into folders of its own number, and last the versions
 of the changed files.  Only then do readers see the run; one that stopped earlier
@@ -24,17 +26,30 @@ from mobiflow.operators.flows import FLOW_KEY, explode_visits, usable_rows
 from mobiflow.operators.joins import sized_broadcast
 from mobiflow.sources.patterns import FOOT_MARKER, file_month, in_months
 
+# Up to this many new versions are named to the scan of the lines, so that it skips the folders of others.
+NAMED_VERSIONS = 1000
+
 VERSIONS = "source_file string, version string, month date, run long"
-MONTHS = "month date, run long"
 SUMS = "origin_cbg string, category string, poi_cbg string, visitor_count long, entries long, month date, run long"
-FILE_SUMS = f"source_file string, {SUMS}"
+FILE_LINES = "source_file string, category string, poi_cbg string, visits map<string,bigint>, month date, run long"
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+
+
+def _in_folders(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stored rows of the months and runs in ``wanted``.
+
+    Each pair is one folder.  They are named in the filter, as a join would read
+    the other folders too.
+    """
+    folder = F.concat_ws("/", F.col("month").cast("string"), F.col("run").cast("string"))
+    names = [row[0] for row in wanted.select(folder).distinct().collect()]
+    return stored.where(folder.isin(names))
 
 
 class MonthlyFlows:
@@ -49,11 +64,11 @@ class MonthlyFlows:
         last = F.max_by(F.struct("version", "month", "run"), "run").alias("last")
         return changes.groupBy("source_file").agg(last).select("source_file", "last.*")
 
-    def _month_sums(self) -> DataFrame:
-        """Sums of each month, from the last finished run that changed it."""
-        current = _stored(self.spark, f"{self.state}/versions", VERSIONS).groupBy("month").agg(F.max("run").alias("run"))
-        # One row per month; it lets the scan skip the folders of earlier runs.
-        return _stored(self.spark, f"{self.state}/months", SUMS).join(sized_broadcast(current), ["month", "run"], "left_semi")
+    def _month_sums(self, months: Iterable[str] | None = None) -> DataFrame:
+        """Sums of each of these months (``YYYY-MM``; default: all), from the last finished run that changed it."""
+        changes = _stored(self.spark, f"{self.state}/versions", VERSIONS)
+        current = changes.groupBy("month").agg(F.max("run").alias("run")).where(in_months("month", months))
+        return _in_folders(_stored(self.spark, f"{self.state}/months", SUMS), current)
 
     def apply(self, changes: DataFrame, lines: DataFrame) -> None:
         """Take, replace or withdraw files.
@@ -79,23 +94,23 @@ class MonthlyFlows:
             return
         run = 1 + (known.agg(F.max("run")).first()[0] or 0)
         changed = sized_broadcast(news)
+        versions = [row[0] for row in news.select("version").dropna().distinct().limit(NAMED_VERSIONS + 1).collect()]
+        if len(versions) <= NAMED_VERSIONS:
+            lines = lines.where(F.col("version").isin(versions))
         rows = usable_rows(lines.join(changed, ["source_file", "version"], "left_semi"), months=self.months)
-        added = (
-            explode_visits(rows).where(~is_canadian("origin")).withColumn("origin_cbg", pad_origin("origin"))
-            .groupBy("source_file", *FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"), F.count("*").alias("entries"))
-        )
-        self._write(added, "files", run)
+        self._write(rows.select("source_file", "month", "category", "poi_cbg", "visits"), "lines", run)
 
-        sums = _stored(self.spark, f"{self.state}/files", FILE_SUMS)
+        stored = _stored(self.spark, f"{self.state}/lines", FILE_LINES)
         old = news.where("held is not null").select("source_file", "month", F.col("held_run").alias("run"))
-        gone = sums.join(sized_broadcast(old), ["source_file", "month", "run"], "left_semi")
-        taken_off = gone.withColumns({name: -F.col(name) for name in ("visitor_count", "entries")})
-        months = sized_broadcast(news.select("month").distinct())
-        before = self._month_sums().join(months, "month", "left_semi")
-        columns = [*FLOW_KEY, "visitor_count", "entries"]
+        gone = _in_folders(stored, old).join(sized_broadcast(old), ["source_file", "month", "run"], "left_semi")
+        signed = stored.where(F.col("run") == run).withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1)))
+        entries = (
+            explode_visits(signed).where(~is_canadian("origin")).withColumn("origin_cbg", pad_origin("origin"))
+            .select(*FLOW_KEY, (F.col("visitor_count") * F.col("sign")).alias("visitor_count"), F.col("sign").cast("long").alias("entries"))
+        )
+        months = [row[0] for row in news.select(F.date_format("month", "yyyy-MM")).distinct().collect()]
         merged = (
-            before.select(columns).unionByName(taken_off.select(columns))
-            .unionByName(sums.where(F.col("run") == run).select(columns))
+            self._month_sums(months).select(*FLOW_KEY, "visitor_count", "entries").unionByName(entries)
             .groupBy(*FLOW_KEY).agg(F.sum("visitor_count").alias("visitor_count"), F.sum("entries").alias("entries"))
             .where("entries > 0")
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from mobiflow.streaming.corrections import MonthlyFlows
@@ -36,3 +38,32 @@ def test_changes_replace_and_withdraw(spark, scratch_dir):
     assert changed(flows, (FEB, None), (JAN, None)) == {("2019-01-01", 10)}
     assert changed(flows, (ALSO_JAN, None)) == set()
     assert changed(flows, (FEB, "1"), (ALSO_JAN, "1"), (JAN, "1")) == first
+
+
+def _spoil(folder):
+    """Make every stored file unreadable, so that reading one stops with an error."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made up for the test")
+
+
+def test_unchanged_files_and_replaced_months_stay_unread(spark, scratch_dir):
+    lines = spark.createDataFrame([_line(JAN, "1", 1, 5), _line(ALSO_JAN, "1", 1, 10), _line(JAN, "2", 1, 7)], LINES)
+    lines.write.partitionBy("version").parquet(f"{scratch_dir}/lines")
+    stored = spark.read.schema(LINES).parquet(f"{scratch_dir}/lines")
+    flows = MonthlyFlows(spark, f"{scratch_dir}/a", ["2019-01"])
+    flows.apply(spark.createDataFrame([(JAN, "1"), (ALSO_JAN, "1")], "source_file string, version string"), stored)
+    _spoil(f"{scratch_dir}/lines/version=1")
+    flows.apply(spark.createDataFrame([(JAN, "2")], "source_file string, version string"), stored)
+    _spoil(f"{scratch_dir}/a/months/run=1")
+    assert [row["visitor_count"] for row in flows.table().collect()] == [17]
+
+
+def test_repeated_origins_are_added_and_taken_off(spark, scratch_dir):
+    twice = '{"010010001002":3,"010010001002":4,"CA:35200001":9}'
+    lines = spark.createDataFrame([(JAN, "1", 1, "722511", "010010001001", twice, None), _line(ALSO_JAN, "1", 1, 1)], LINES)
+    flows = MonthlyFlows(spark, f"{scratch_dir}/a", ["2019-01"])
+    for version, total in (("1", 8), (None, 1)):
+        flows.apply(spark.createDataFrame([(JAN, version), (ALSO_JAN, "1")], "source_file string, version string"), lines)
+        assert [row["visitor_count"] for row in flows.table().collect()] == [total]
